@@ -23,7 +23,11 @@ def parse_purchase_date(c: str | Column) -> Column:
     month-only, compact, day-first text and text with a time of day give
     NULL. The format is explicit, so no time zone or guessing is involved.
     """
-    t = strip_whitespace(null_if_first_pass_token(c))
+    return date_from_stripped(strip_whitespace(null_if_first_pass_token(c)))
+
+
+def date_from_stripped(t: Column) -> Column:
+    """Already stripped text parsed as a year-month-day date, else NULL."""
     return F.when(t.rlike(YEAR_MONTH_DAY_PATTERN), F.try_to_date(t, YEAR_MONTH_DAY_FORMAT))
 
 

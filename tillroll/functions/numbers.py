@@ -24,7 +24,7 @@ AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(38,2)"
 AVERAGE_TYPE = "decimal(38,6)"
 # Wide enough to hold any smallint/int value with a long fraction before truncation.
-_WIDE_NUMBER_TYPE = "decimal(38,18)"
+WIDE_NUMBER_TYPE = "decimal(38,18)"
 
 
 def _col(c: str | Column) -> Column:
@@ -38,7 +38,11 @@ def number_text(c: str | Column) -> Column:
     anything that is not a plain ASCII number (thousands separators, 'inf',
     'NaN', '1d', non-ASCII digits) gives NULL.
     """
-    t = strip_whitespace(null_if_first_pass_token(c))
+    return number_from_stripped(strip_whitespace(null_if_first_pass_token(c)))
+
+
+def number_from_stripped(t: Column) -> Column:
+    """Already stripped text when it is a plain ASCII number, else NULL."""
     return F.when(t.rlike(PLAIN_NUMBER_PATTERN), t)
 
 
@@ -57,7 +61,7 @@ def parse_integer_truncated(c: str | Column, int_type: str) -> Column:
     NULL when the text is not a plain number or the value is outside the
     target range ('25.7' -> 25, '1e2' -> 100, '-0.5' -> 0).
     """
-    wide = number_text(c).try_cast(_WIDE_NUMBER_TYPE)
+    wide = number_text(c).try_cast(WIDE_NUMBER_TYPE)
     return truncate_toward_zero(wide).try_cast(int_type)
 
 
@@ -96,7 +100,7 @@ def lenient_int_text(c: str | Column) -> Column:
 
     '1', '1.0', ' 1' and '01' give '1'; '0' gives '0'; '1.5' gives NULL.
     """
-    wide = number_text(normalize_text(c)).try_cast(_WIDE_NUMBER_TYPE)
+    wide = number_text(normalize_text(c)).try_cast(WIDE_NUMBER_TYPE)
     whole = F.when(wide == F.floor(wide), wide)
     return F.floor(whole).try_cast("int").cast("string")
 

@@ -81,14 +81,18 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(STRIP_CHARACTERS))
 
 
+def second_pass(stripped: Column) -> Column:
+    """Second-pass markers on already stripped text."""
+    return F.when(~stripped.isin(*SECOND_PASS_NULL_TOKENS), stripped)
+
+
 def normalize_text(c: str | Column) -> Column:
     """Two-pass text cleaning: first-pass markers, strip, second-pass markers.
 
     ``' NA '`` becomes ``'NA'`` (the first pass looks at the untrimmed value),
     ``'None'`` becomes NULL, ``'NONE'`` stays. Never lengthens a value.
     """
-    stripped = strip_whitespace(null_if_first_pass_token(c))
-    return F.when(~stripped.isin(*SECOND_PASS_NULL_TOKENS), stripped)
+    return second_pass(strip_whitespace(null_if_first_pass_token(c)))
 
 
 def nullif_empty(c: str | Column) -> Column:

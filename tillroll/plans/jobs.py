@@ -57,9 +57,10 @@ def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse.default(spark)
 
 
-def _staging(spark: SparkSession, raw_dir: str, load_time=None, batch_size: int = DEFAULT_BATCH_SIZE, **kw):
-    return staging.stage_transactions(
-        raw_table(spark, raw_dir, "transactions_train"), load_time, batch_size, **kw
+def _staging(spark: SparkSession, raw_dir: str, load_time=None, batch_size: int = DEFAULT_BATCH_SIZE):
+    """Purchase lines staged once into a fresh run folder and read back."""
+    return staging.write_transaction_staging(
+        raw_table(spark, raw_dir, "transactions_train"), new_run_dir(spark, "staging"), load_time, batch_size
     )
 
 

@@ -18,10 +18,22 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_purchase_date
-from tillroll.functions.numbers import parse_age, parse_channel, parse_price
-from tillroll.functions.text import normalize_text, zero_pad_id
-from tillroll.operators.conform import select_by_name
+from tillroll.functions.dates import date_from_stripped
+from tillroll.functions.numbers import (
+    PRICE_TYPE,
+    WIDE_NUMBER_TYPE,
+    number_from_stripped,
+    parse_age,
+    truncate_toward_zero,
+)
+from tillroll.functions.text import (
+    normalize_text,
+    null_if_first_pass_token,
+    second_pass,
+    strip_whitespace,
+    zero_pad_id,
+)
+from tillroll.operators.conform import conform_to, select_by_name
 from tillroll.operators.positions import (
     DEFAULT_BATCH_SIZE,
     DEFAULT_ROWS_PER_BUCKET,
@@ -35,6 +47,7 @@ from tillroll.schemas import (
     LINE_NO,
     LOAD_TIME,
     SOURCE_POSITION,
+    STG_TRANSACTIONS,
     TRANSACTION_COLUMNS,
 )
 
@@ -82,25 +95,43 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
     customer_id and article_id (normalized, not yet padded), price
     (decimal(18,10)), sales_channel_id (smallint), bad_date, no_customer,
     no_article, bad_price and kept.
+
+    Cleaning runs in steps (strip once, then parse the stripped text) so each
+    value is trimmed and pattern-matched once per row, not once per use.
     """
     raw = select_by_name(raw, (LINE_NO, *TRANSACTION_COLUMNS))
-    parsed = raw.select(
+    stripped = raw.select(
         F.col(LINE_NO).cast("long").alias(LINE_NO),
         *[F.col(c).alias(f"raw_{c}") for c in TRANSACTION_COLUMNS],
-        parse_purchase_date("t_dat").alias("t_dat"),
-        normalize_text("customer_id").alias("customer_id"),
-        normalize_text("article_id").alias("article_id"),
-        parse_price("price").alias("price"),
-        parse_channel("sales_channel_id").alias("sales_channel_id"),
+        *[strip_whitespace(null_if_first_pass_token(c)).alias(f"_s_{c}") for c in TRANSACTION_COLUMNS],
+    )
+    parsed = stripped.select(
+        LINE_NO,
+        *[f"raw_{c}" for c in TRANSACTION_COLUMNS],
+        date_from_stripped(F.col("_s_t_dat")).alias("t_dat"),
+        second_pass(F.col("_s_customer_id")).alias("customer_id"),
+        second_pass(F.col("_s_article_id")).alias("article_id"),
+        number_from_stripped(F.col("_s_price")).try_cast(PRICE_TYPE).alias("price"),
+        number_from_stripped(F.col("_s_sales_channel_id")).try_cast(WIDE_NUMBER_TYPE).alias("_channel"),
     )
     return parsed.select(
-        "*",
+        LINE_NO,
+        *[f"raw_{c}" for c in TRANSACTION_COLUMNS],
+        "t_dat",
+        "customer_id",
+        "article_id",
+        "price",
+        truncate_toward_zero(F.col("_channel")).try_cast("smallint").alias("sales_channel_id"),
         F.col("t_dat").isNull().alias("bad_date"),
         F.col("customer_id").isNull().alias("no_customer"),
         F.col("article_id").isNull().alias("no_article"),
         F.col("price").isNull().alias("bad_price"),
-    ).withColumn(
-        "kept", ~(F.col("bad_date") | F.col("no_customer") | F.col("no_article") | F.col("bad_price"))
+        (
+            F.col("t_dat").isNotNull()
+            & F.col("customer_id").isNotNull()
+            & F.col("article_id").isNotNull()
+            & F.col("price").isNotNull()
+        ).alias("kept"),
     )
 
 
@@ -171,6 +202,34 @@ def stage_transactions(
     )
 
 
+def write_transaction_staging(
+    raw: DataFrame,
+    root: str,
+    load_time: LoadTime = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> TransactionStaging:
+    """Stage purchase lines once and store the results under ``root``.
+
+    ``root/lines`` holds every raw line (parsed values, flags, position,
+    batch) and ``root/stg_transactions`` the staged rows. Both are written
+    from one persisted computation; the returned staging reads them back, so
+    every later consumer (ledger, quarantine, profiles, fact) scans stored
+    Parquet instead of re-running the parse and numbering, and the lineage
+    is cut at a table in the shared folder.
+    """
+    ts = stage_transactions(raw, load_time, batch_size, rows_per_bucket, persist=True)
+    try:
+        ts.lines.write.mode("overwrite").parquet(f"{root}/lines")
+        conform_to(ts.staged, STG_TRANSACTIONS).write.mode("overwrite").parquet(f"{root}/stg_transactions")
+    finally:
+        ts.release()
+    spark = raw.sparkSession
+    lines = spark.read.parquet(f"{root}/lines")
+    staged = spark.read.schema(STG_TRANSACTIONS).parquet(f"{root}/stg_transactions")
+    return TransactionStaging(lines=lines, staged=staged, ledger=batch_ledger(lines))
+
+
 def batch_ledger(lines: DataFrame) -> DataFrame:
     """Raw, kept and removed line counts per batch (every batch with a raw line)."""
     return (
