@@ -39,6 +39,11 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @staticmethod
+    def read_schema(name: str) -> T.StructType:
+        """Declared schema of a stored table."""
+        return TABLE_SCHEMAS[name]
+
     def write(
         self,
         name: str,
