@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import salted_join
 from tillroll.operators.positions import drop_internal, number_within_batches, with_batches
 
 
@@ -63,5 +64,34 @@ def test_positions_do_not_depend_on_partitioning(spark):
     rows = [(v * 3 + (v % 7), True) for v in range(200)]
     a = with_batches(spark.createDataFrame(rows, "line_no long, kept boolean").repartition(1), "line_no", 9, 17)
     b = with_batches(spark.createDataFrame(rows, "line_no long, kept boolean").repartition(7), "line_no", 9, 17)
-    key = lambda df: sorted((r.line_no, r.position, r.batch_id) for r in df.collect())
+
+    def key(df):
+        return sorted((r.line_no, r.position, r.batch_id) for r in df.collect())
+
     assert key(drop_internal(a)) == key(drop_internal(b))
+
+
+def test_salted_join_equals_plain_join(spark):
+    # Made-up lines: one key carries most rows, some keys are unknown.
+    facts = spark.createDataFrame(
+        [("hot" if i % 3 else f"k{i % 17}", i) for i in range(600)] + [("missing", 1), ("missing", 1)],
+        "key string, v int",
+    )
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(0, 17, 2)], "key string, attr string")
+    got = salted_join(facts, dim, "key", "left", hot_share=0.05, salt_buckets=8)
+    want = facts.join(dim, "key", "left")
+    assert got.count() == want.count() == 602
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_clustered_line_numbers_spread_over_buckets(spark):
+    from tillroll.operators.positions import with_positions
+
+    # Two made-up deliveries: a small one near zero, a large one numbered far above it.
+    values = list(range(10)) + [10**12 + 3 * i for i in range(400)]
+    df = spark.createDataFrame([(v,) for v in values], "line_no long")
+    out = with_positions(df, "line_no", "position", rows_per_bucket=50)
+    sizes = [r["count"] for r in out.groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 60
+    got = {r.line_no: r.position for r in out.collect()}
+    assert got == {v: i for i, v in enumerate(sorted(values))}

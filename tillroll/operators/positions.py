@@ -5,7 +5,8 @@ on a record's *position*: the number of records with a smaller ``line_no``.
 A global ``row_number()`` over the whole table would put every row on one
 task, so positions are computed as a distributed prefix sum instead:
 
-1. ``line_no`` is cut into equal-width buckets (a pure function of the value,
+1. ``line_no`` is cut into buckets of about equal row counts: equal-width
+   ranges, with crowded ranges split further (a pure function of the values,
    so every recomputation assigns the same bucket, whatever the file splits);
 2. rows are ranked inside their bucket (one shuffle, clustered by bucket);
 3. bucket sizes are summed into bucket offsets over a table with one row per
@@ -32,12 +33,20 @@ _BUCKET = "_bucket"
 _RANK = "_rank_in_bucket"
 
 
-def _bucket_expr(df: DataFrame, order_col: str, rows_per_bucket: int) -> Column:
-    """Equal-width bucket of ``order_col`` over its [min, max] range.
+_SUB_SPAN = 1 << 32
 
-    The width comes from scalar subqueries over the same input, so the bucket
-    count grows with the row count (about ``rows_per_bucket`` rows each when
-    the values are dense).
+
+def _with_bucket(df: DataFrame, order_col: str, rows_per_bucket: int) -> DataFrame:
+    """Add ``_bucket``: a monotone bucket id of ``order_col`` holding about
+    ``rows_per_bucket`` rows.
+
+    Coarse buckets cut the [min, max] range into equal widths, one per
+    ``rows_per_bucket`` rows. Values need not be dense, so each coarse bucket
+    is counted (one row per coarse bucket) and split into as many equal-width
+    sub-buckets as its count needs; a delivery numbered far above another, or
+    any other cluster of values, therefore still spreads over many tasks.
+    Everything is a pure function of the values, so every recomputation
+    assigns the same bucket.
     """
     stats = df.agg(
         F.min(order_col).alias("lo"),
@@ -48,7 +57,25 @@ def _bucket_expr(df: DataFrame, order_col: str, rows_per_bucket: int) -> Column:
     width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + F.lit(1)) / n_buckets)).cast("long")
     lo = stats.select(F.col("lo").cast("long")).scalar()
     w = stats.select(width).scalar()
-    return F.floor((F.col(order_col).cast("long") - lo) / w).cast("long")
+    coarse = F.floor((F.col(order_col).cast("long") - lo) / w).cast("long")
+    with_coarse = df.withColumn("_coarse", coarse)
+    # One row per non-empty coarse bucket (at most about rows / rows_per_bucket
+    # of them): small by construction, so it is broadcast.
+    splits = with_coarse.groupBy("_coarse").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket))).cast("long").alias("_k"),
+        F.min(order_col).cast("long").alias("_cmin"),
+        F.max(order_col).cast("long").alias("_cmax"),
+    )
+    # Sub-buckets split the values' actual range inside the coarse bucket.
+    # Only monotonicity matters for positions, so double arithmetic is fine.
+    span = (F.col("_cmax") - F.col("_cmin") + F.lit(1)).cast("double")
+    rel = (F.col(order_col).cast("long") - F.col("_cmin")).cast("double")
+    sub = F.floor(rel * F.col("_k") / span).cast("long")
+    return (
+        with_coarse.join(F.broadcast(splits), "_coarse", "left")
+        .withColumn(_BUCKET, F.col("_coarse") * F.lit(_SUB_SPAN) + sub)
+        .drop("_coarse", "_k", "_cmin", "_cmax")
+    )
 
 
 def with_positions(
@@ -63,7 +90,7 @@ def with_positions(
     ``_bucket`` column (rows are clustered by it) so later steps can reuse
     the clustering; drop it when done.
     """
-    tagged = df.withColumn(_BUCKET, _bucket_expr(df, order_col, rows_per_bucket))
+    tagged = _with_bucket(df, order_col, rows_per_bucket)
     ranked = tagged.withColumn(
         _RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order_col))
     )
