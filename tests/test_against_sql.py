@@ -45,6 +45,7 @@ JOBS = {
     "join_articles": jobs.join_articles,
     "join_customers": jobs.join_customers,
     "null_profile": jobs.null_profile_customers,
+    "article_null_profile": jobs.null_profile_articles,
     "dedup_by_key": jobs.dedup_customers,
     "conform_schema": jobs.conform_delta,
     "layer_row_counts": jobs.layer_row_counts,

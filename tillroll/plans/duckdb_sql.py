@@ -454,6 +454,9 @@ ORACLE_SQL: dict[str, str] = {
     "null_profile": _with(_STG_CUSTOMERS)
     + f"\nSELECT CAST(column_order AS INTEGER) AS column_order, column_name, null_count, "
     f"{_ratio('null_count', 'row_count')} AS null_ratio FROM ({_null_rows('stg_customers', CUSTOMER_COLUMNS)})",
+    "article_null_profile": _with(_STG_ARTICLES)
+    + f"\nSELECT CAST(column_order AS INTEGER) AS column_order, column_name, null_count, "
+    f"{_ratio('null_count', 'row_count')} AS null_ratio FROM ({_null_rows('stg_articles', ARTICLE_COLUMNS)})",
     "dedup_by_key": "WITH norm AS (SELECT CAST(line_no AS BIGINT) AS line_no, "
     + ", ".join(f"{norm(c)} AS {c}" for c in CUSTOMER_COLUMNS)
     + " FROM customers)\nSELECT customer_id, line_no, FN, Active, club_member_status, fashion_news_frequency, age, "

@@ -294,6 +294,11 @@ def null_profile_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.customer_null_profile(_stg_customers(spark, raw_dir))
 
 
+def null_profile_articles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Null counts and ratios of every stg_articles column (25 columns)."""
+    return quality.article_null_profile(_stg_articles(spark, raw_dir))
+
+
 def dedup_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One normalized customer row per id: the earliest in source order."""
     norm = normalize_customer_text(spark, raw_dir)

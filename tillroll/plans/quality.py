@@ -39,6 +39,11 @@ def customer_null_profile(stg_customers: DataFrame) -> DataFrame:
     return null_profile(stg_customers, CUSTOMER_COLUMNS).drop("row_count")
 
 
+def article_null_profile(stg_articles: DataFrame) -> DataFrame:
+    """(column_order, column_name, null_count, null_ratio) over stg_articles."""
+    return null_profile(stg_articles, ARTICLE_COLUMNS).drop("row_count")
+
+
 def run_totals(ledger: DataFrame) -> DataFrame:
     """One row: the run's raw, clean and removed line counts (0 when empty)."""
     return ledger.agg(
