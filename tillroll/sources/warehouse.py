@@ -57,10 +57,12 @@ class Warehouse:
         if schema is not None:
             df = conform_to(df, schema)
         if partition_by:
-            # Range-partition on the folder keys plus the sort keys: each task
-            # writes a contiguous slice (few files per month) and a month too
-            # big for one task is split across several.
-            df = df.repartitionByRange(*partition_by, *sort_within)
+            # Rebalance on the folder keys: rows of one month meet in one
+            # partition, which adaptive execution splits into advisory-size
+            # pieces when large (and merges when small), so each month gets
+            # few, well-sized files. Unlike range partitioning, no sampling
+            # pass re-reads the input.
+            df = df.hint("rebalance", *partition_by)
             df = df.sortWithinPartitions(*partition_by, *sort_within)
         elif sort_within:
             df = df.sortWithinPartitions(*sort_within)
