@@ -6,9 +6,11 @@ from tillroll.streaming.ingest import (
     ingest_run_summary,
     ingested_staged,
     micro_batch_ledger,
+    micro_batch_null_profile,
     run_ingest,
     staged_stream,
     start_ingest,
+    write_run_summary_report,
 )
 
 __all__ = [
@@ -17,7 +19,9 @@ __all__ = [
     "ingest_run_summary",
     "ingested_staged",
     "micro_batch_ledger",
+    "micro_batch_null_profile",
     "run_ingest",
     "staged_stream",
     "start_ingest",
+    "write_run_summary_report",
 ]
