@@ -35,6 +35,7 @@ JOBS = {
     "export_small": jobs.export_small_sales,
     "export_large": jobs.export_large_fact,
     "refresh_after_delta": jobs.refresh_after_delta,
+    "delta_month_changes": jobs.delta_month_changes,
     "required_filter": jobs.required_filter,
     "transaction_rejects": jobs.transaction_rejects,
     "assign_batches": jobs.assign_batches,

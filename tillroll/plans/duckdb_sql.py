@@ -512,6 +512,20 @@ FROM names n CROSS JOIN fm LEFT JOIN ms ON ms.mart_name = n.mart_name AND ms.tra
         )
     )
     + "\nSELECT line_no, t_dat, customer_id, article_id, price, sales_channel_id FROM staged",
+    "delta_month_changes": "WITH b AS ("
+    + _with(_LINES)
+    + "\nSELECT transaction_ym, count(*) AS n, sum(price_amount) AS amt FROM fact GROUP BY transaction_ym), a AS ("
+    + _with(
+        _lines(
+            "(SELECT line_no, t_dat, customer_id, article_id, price, sales_channel_id FROM transactions_train "
+            "UNION ALL SELECT line_no, t_dat, customer_id, article_id, price, sales_channel_id FROM transactions_delta)"
+        )
+    )
+    + "\nSELECT transaction_ym, count(*) AS n, sum(price_amount) AS amt FROM fact GROUP BY transaction_ym)\n"
+    "SELECT coalesce(b.transaction_ym, a.transaction_ym) AS transaction_ym, b.n IS NOT NULL AS published_before, "
+    "CAST(coalesce(b.n, 0) AS BIGINT) AS lines_before, CAST(coalesce(a.n, 0) AS BIGINT) AS lines_after, "
+    "CAST(coalesce(b.amt, 0) AS DECIMAL(38,2)) AS amount_before, CAST(coalesce(a.amt, 0) AS DECIMAL(38,2)) AS amount_after "
+    "FROM b FULL JOIN a ON a.transaction_ym = b.transaction_ym",
     "csv_scan_text": "SELECT CAST(line_no AS VARCHAR) AS line_no, "
     + ", ".join(f"{first_pass(c)} AS {c}" for c in ARTICLE_COLUMNS)
     + " FROM articles",

@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_purchase_date, year_month_key
+from tillroll.functions.dates import parse_purchase_date
 from tillroll.functions.numbers import (
-    lenient_int_text,
     parse_age,
     parse_channel,
     parse_price,
@@ -546,6 +545,17 @@ def refresh_after_delta(spark: SparkSession, raw_dir: str, warehouse: Warehouse
     return refresh.refresh_after_delta(spark, raws, _wh(spark, warehouse))
 
 
+def delta_month_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per month: fact lines and amount from the main history alone and after
+    adding the new delivery, and whether the month was already published."""
+    before = _fact_df(spark, raw_dir)
+    union = staging.union_deliveries(
+        raw_table(spark, raw_dir, "transactions_train"), raw_table(spark, raw_dir, "transactions_delta")
+    )
+    staged_all = staging.write_transaction_staging(union, new_run_dir(spark, "staging-all")).staged
+    return quality.delta_month_changes(before, _fact(staged_all))
+
+
 def fact_lookup(
     spark: SparkSession,
     raw_dir: str,

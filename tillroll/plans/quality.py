@@ -313,3 +313,28 @@ def constraint_violations(dim_articles: DataFrame, dim_customers: DataFrame, fac
         )
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def delta_month_changes(fact_before: DataFrame, fact_after: DataFrame) -> DataFrame:
+    """Per month of either fact: lines and amount before and after a refresh.
+
+    ``published_before`` marks months already present in the earlier fact, so
+    a new delivery that changes published figures (late lines, re-sent lines)
+    shows up as a changed published month. Both sides are aggregated to one
+    row per month before they are joined.
+    """
+    def per_month(fact: DataFrame, suffix: str) -> DataFrame:
+        return fact.groupBy("transaction_ym").agg(
+            F.count(F.lit(1)).cast("long").alias(f"lines_{suffix}"),
+            F.sum("price_amount").cast(TOTAL_TYPE).alias(f"amount_{suffix}"),
+        )
+
+    j = per_month(fact_before, "before").join(per_month(fact_after, "after"), "transaction_ym", "full")
+    return j.select(
+        "transaction_ym",
+        F.col("lines_before").isNotNull().alias("published_before"),
+        F.coalesce("lines_before", F.lit(0)).cast("long").alias("lines_before"),
+        F.coalesce("lines_after", F.lit(0)).cast("long").alias("lines_after"),
+        F.coalesce("amount_before", F.lit(0)).cast(TOTAL_TYPE).alias("amount_before"),
+        F.coalesce("amount_after", F.lit(0)).cast(TOTAL_TYPE).alias("amount_after"),
+    )
