@@ -134,22 +134,24 @@ def number_within_batches(
     keep: Column,
     order_col: str = "line_no",
     row_num_col: str = "row_num_in_batch",
+    keep_rejected: bool = False,
 ) -> DataFrame:
-    """Keep rows where ``keep`` holds and number them 1, 2, ... per batch.
+    """Number the rows where ``keep`` holds 1, 2, ... per batch.
 
     ``batched`` is the output of :func:`with_batches` (still carrying
     ``_bucket``). Numbering follows ``order_col`` and has no gaps: rejected
-    rows do not use up numbers.
+    rows do not use up numbers. Rejected rows are dropped, or kept with a
+    NULL number when ``keep_rejected`` is set.
     """
-    kept = batched.filter(keep)
-    # Clustered by bucket already, so this window adds a sort, not a shuffle.
-    local = kept.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(_BUCKET, "batch_id").orderBy(order_col))
-    )
-    # Survivors of each batch in earlier buckets. Only a batch that began in
+    flagged = batched.withColumn("_keep", F.coalesce(keep, F.lit(False)))
+    # Clustered by bucket already, so this window adds a sort, not a shuffle:
+    # a running count of kept rows inside (bucket, batch).
+    w = Window.partitionBy(_BUCKET, "batch_id").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = flagged.withColumn("_local", F.sum(F.when(F.col("_keep"), F.lit(1)).otherwise(F.lit(0))).over(w))
+    # Kept rows of each batch in earlier buckets. Only a batch that began in
     # an earlier bucket has any, and each bucket has at most one such batch,
     # so the filtered table has at most one row per bucket.
-    per_piece = kept.groupBy(_BUCKET, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_piece = flagged.filter(F.col("_keep")).groupBy(_BUCKET, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
     before = (
         per_piece.select(
             _BUCKET,
@@ -160,13 +162,13 @@ def number_within_batches(
         )
         .filter(F.col("_before") > 0)
     )
-    return (
-        local.join(F.broadcast(before), [_BUCKET, "batch_id"], "left")
-        .withColumn(
-            row_num_col, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("int")
-        )
-        .drop("_local", "_before")
+    numbered = local.join(F.broadcast(before), [_BUCKET, "batch_id"], "left").withColumn(
+        row_num_col,
+        F.when(F.col("_keep"), F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("int"),
     )
+    if not keep_rejected:
+        numbered = numbered.filter(F.col("_keep"))
+    return numbered.drop("_local", "_before", "_keep")
 
 
 def drop_internal(df: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 def _staging(spark: SparkSession, raw_dir: str, load_time=None, batch_size: int = DEFAULT_BATCH_SIZE):
     """Purchase lines staged once into a fresh run folder and read back."""
     return staging.write_transaction_staging(
-        raw_table(spark, raw_dir, "transactions_train"), new_run_dir(spark, "staging"), load_time, batch_size
+        raw_table(spark, raw_dir, "transactions_train"), f"{new_run_dir(spark, 'staging')}/lines", load_time, batch_size
     )
 
 
@@ -552,7 +552,7 @@ def delta_month_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     union = staging.union_deliveries(
         raw_table(spark, raw_dir, "transactions_train"), raw_table(spark, raw_dir, "transactions_delta")
     )
-    staged_all = staging.write_transaction_staging(union, new_run_dir(spark, "staging-all")).staged
+    staged_all = staging.write_transaction_staging(union, f"{new_run_dir(spark, 'staging-all')}/lines").staged
     return quality.delta_month_changes(before, _fact(staged_all))
 
 

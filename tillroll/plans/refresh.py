@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ EXPORTED_TABLES = (
 LEDGER_FOLDER = "qa_ledger"
 REPORTS_FOLDER = "qa_reports"
 QUARANTINE_TABLE = "transaction_rejects"
+LINES_TABLE = "stg_transaction_lines"
 
 
 @dataclass
@@ -59,7 +60,6 @@ class RefreshSettings:
     batch_size: int = DEFAULT_BATCH_SIZE
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
     export_root: str | None = None
-    extra: dict = field(default_factory=dict)
 
     def resolved(self) -> RefreshSettings:
         return RefreshSettings(
@@ -68,40 +68,30 @@ class RefreshSettings:
             batch_size=self.batch_size,
             rows_per_bucket=self.rows_per_bucket,
             export_root=self.export_root,
-            extra=dict(self.extra),
         )
 
 
 def stage_transactions_with_outputs(
     raw_transactions: DataFrame, wh: Warehouse, settings: RefreshSettings
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write stg_transactions, the quarantine, this run's ledger rows.
+    """Write stg_transactions, the quarantine and this run's ledger rows.
 
-    Returns (staged, ledger, batch_profile), staged and ledger read back from
-    storage. The parsed lines are persisted while their outputs are written,
-    so staging rows, ledger, rejects and per-batch profiles come from one
-    scan of the raw file; the persisted plan keeps its bucket clustering, so
-    numbering survivors adds no shuffle.
+    Returns (staged, ledger, batch_profile) read back from storage. All raw
+    lines are parsed, batched and numbered in one pass and stored as
+    ``stg_transaction_lines``; every output is a scan of that table.
     """
-    ts = staging.stage_transactions(
-        raw_transactions, settings.load_time, settings.batch_size, settings.rows_per_bucket, persist=True
+    ts = staging.write_transaction_staging(
+        raw_transactions, wh.path(LINES_TABLE), settings.load_time, settings.batch_size, settings.rows_per_bucket
     )
-    try:
-        stg_t = wh.publish("stg_transactions", ts.staged)
-        wh.write(QUARANTINE_TABLE, staging.rejected_lines(ts.lines))
-        append_ledger(ts.ledger, wh.path(LEDGER_FOLDER), settings.run_id)
-        ledger = (
-            read_ledger(wh.spark, wh.path(LEDGER_FOLDER))
-            .filter(F.col("run_id") == settings.run_id)
-            .drop("run_id")
-        )
-        # Small (one row per batch, stage and column): written with the reports.
-        profile = quality.batch_null_profile(ts.lines, stg_t)
-        wh.write("batch_null_profile", profile)
-        profile = wh.read("batch_null_profile")
-    finally:
-        ts.release()
-    return stg_t, ledger, profile
+    stg_t = wh.publish("stg_transactions", ts.staged)
+    wh.write(QUARANTINE_TABLE, staging.rejected_lines(ts.lines))
+    append_ledger(ts.ledger, wh.path(LEDGER_FOLDER), settings.run_id)
+    ledger = (
+        read_ledger(wh.spark, wh.path(LEDGER_FOLDER)).filter(F.col("run_id") == settings.run_id).drop("run_id")
+    )
+    # Small (one row per batch, stage and column): stored with the reports.
+    wh.write("batch_null_profile", quality.batch_null_profile(ts.lines, stg_t))
+    return stg_t, ledger, wh.read("batch_null_profile")
 
 
 def stage_all(spark: SparkSession, raw_dir: str, wh: Warehouse, settings: RefreshSettings) -> dict[str, DataFrame]:

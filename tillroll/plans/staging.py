@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from tillroll.functions.text import (
     strip_whitespace,
     zero_pad_id,
 )
-from tillroll.operators.conform import conform_to, select_by_name
+from tillroll.operators.conform import select_by_name
 from tillroll.operators.positions import (
     DEFAULT_BATCH_SIZE,
     DEFAULT_ROWS_PER_BUCKET,
@@ -47,7 +46,6 @@ from tillroll.schemas import (
     LINE_NO,
     LOAD_TIME,
     SOURCE_POSITION,
-    STG_TRANSACTIONS,
     TRANSACTION_COLUMNS,
 )
 
@@ -139,20 +137,14 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
 class TransactionStaging:
     """Outputs of one purchase-line load.
 
-    ``lines``: every raw line with position, batch_id, parsed values and
-    flags. ``staged``: stg_transactions rows. ``ledger``: one row per batch.
+    ``lines``: every raw line with parsed values, reject flags, position,
+    batch_id, row_num_in_batch (NULL when rejected) and load_time.
+    ``staged``: stg_transactions rows. ``ledger``: one row per batch.
     """
 
     lines: DataFrame
     staged: DataFrame
     ledger: DataFrame
-    persisted: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the persisted parsed lines, if any."""
-        if self.persisted is not None:
-            self.persisted.unpersist()
-            self.persisted = None
 
 
 STAGED_TRANSACTION_COLUMNS = (
@@ -167,25 +159,25 @@ STAGED_TRANSACTION_COLUMNS = (
 )
 
 
-def stage_transactions(
+def transaction_lines(
     raw: DataFrame,
     load_time: LoadTime = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    keep_line_no: bool = False,
-    persist: bool = False,
-) -> TransactionStaging:
-    """Stage raw purchase lines (see module docstring).
+) -> DataFrame:
+    """Every raw purchase line parsed, batched and (when kept) numbered.
 
-    With ``persist`` the parsed, batched lines are kept (memory, spilling to
-    executor disk) so several outputs share one scan; call ``release()``
-    when done. Lost partitions are recomputed from the deterministic plan.
+    One exchange moves the rows (clustered by line-number bucket); ranking,
+    batch assignment and survivor numbering all run inside that clustering.
     """
     batched = with_batches(parse_transaction_lines(raw), LINE_NO, batch_size, rows_per_bucket)
-    if persist:
-        batched = batched.persist(StorageLevel.MEMORY_AND_DISK)
-    numbered = number_within_batches(batched, F.col("kept"), LINE_NO)
-    staged = numbered.select(
+    numbered = number_within_batches(batched, F.col("kept"), LINE_NO, keep_rejected=True)
+    return drop_internal(numbered).withColumn(LOAD_TIME, load_time_literal(load_time))
+
+
+def staged_rows(lines: DataFrame, keep_line_no: bool = False) -> DataFrame:
+    """stg_transactions rows of the kept lines, article ids zero-padded."""
+    return lines.filter(F.col("kept")).select(
         *([LINE_NO] if keep_line_no else []),
         "t_dat",
         "customer_id",
@@ -194,40 +186,44 @@ def stage_transactions(
         "sales_channel_id",
         "batch_id",
         "row_num_in_batch",
-        load_time_literal(load_time).alias(LOAD_TIME),
-    )
-    lines = drop_internal(batched)
-    return TransactionStaging(
-        lines=lines, staged=staged, ledger=batch_ledger(lines), persisted=batched if persist else None
+        LOAD_TIME,
     )
 
 
+def stage_transactions(
+    raw: DataFrame,
+    load_time: LoadTime = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    keep_line_no: bool = False,
+) -> TransactionStaging:
+    """Stage raw purchase lines (see module docstring); lazy.
+
+    Each output re-runs the plan when evaluated; to produce several outputs
+    from one pass, use :func:`write_transaction_staging`.
+    """
+    lines = transaction_lines(raw, load_time, batch_size, rows_per_bucket)
+    return TransactionStaging(lines=lines, staged=staged_rows(lines, keep_line_no), ledger=batch_ledger(lines))
+
+
 def write_transaction_staging(
     raw: DataFrame,
-    root: str,
+    path: str,
     load_time: LoadTime = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> TransactionStaging:
-    """Stage purchase lines once and store the results under ``root``.
-
-    ``root/lines`` holds every raw line (parsed values, flags, position,
-    batch) and ``root/stg_transactions`` the staged rows. Both are written
-    from one persisted computation; the returned staging reads them back, so
-    every later consumer (ledger, quarantine, profiles, fact) scans stored
-    Parquet instead of re-running the parse and numbering, and the lineage
-    is cut at a table in the shared folder.
+    """Stage purchase lines in one pass and store every line at ``path``.
+
+    The stored table holds each raw line with its parsed values, flags,
+    batch and number, so staging rows, ledger, quarantine and profiles are
+    all cheap scans of it (the kept flag prunes row groups), and the lineage
+    is cut at a durable table in the shared folder instead of a cache that
+    executor loss would drop.
     """
-    ts = stage_transactions(raw, load_time, batch_size, rows_per_bucket, persist=True)
-    try:
-        ts.lines.write.mode("overwrite").parquet(f"{root}/lines")
-        conform_to(ts.staged, STG_TRANSACTIONS).write.mode("overwrite").parquet(f"{root}/stg_transactions")
-    finally:
-        ts.release()
-    spark = raw.sparkSession
-    lines = spark.read.parquet(f"{root}/lines")
-    staged = spark.read.schema(STG_TRANSACTIONS).parquet(f"{root}/stg_transactions")
-    return TransactionStaging(lines=lines, staged=staged, ledger=batch_ledger(lines))
+    transaction_lines(raw, load_time, batch_size, rows_per_bucket).write.mode("overwrite").parquet(path)
+    lines = raw.sparkSession.read.parquet(path)
+    return TransactionStaging(lines=lines, staged=staged_rows(lines), ledger=batch_ledger(lines))
 
 
 def batch_ledger(lines: DataFrame) -> DataFrame:
