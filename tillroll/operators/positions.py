@@ -129,6 +129,46 @@ def with_batches(
     )
 
 
+def running_numbers(batched: DataFrame, keep: Column, order_col: str = "line_no") -> DataFrame:
+    """Add ``_keep`` and ``_local``: the running count of kept rows inside
+    (bucket, batch) in ``order_col`` order.
+
+    ``batched`` is clustered by bucket (output of :func:`with_batches`), so
+    the window adds a sort, not a shuffle.
+    """
+    flagged = batched.withColumn("_keep", F.coalesce(keep, F.lit(False)))
+    w = Window.partitionBy(_BUCKET, "batch_id").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return flagged.withColumn("_local", F.sum(F.when(F.col("_keep"), F.lit(1)).otherwise(F.lit(0))).over(w))
+
+
+def straddle_corrections(counted: DataFrame) -> DataFrame:
+    """Kept rows of each batch that lie in earlier buckets.
+
+    Only a batch that began in an earlier bucket has any, and each bucket has
+    at most one such batch, so the result has at most one row per bucket.
+    ``counted`` needs ``_bucket``, ``batch_id`` and ``_keep``.
+    """
+    per_piece = counted.filter(F.col("_keep")).groupBy(_BUCKET, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("batch_id").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return per_piece.select(_BUCKET, "batch_id", F.sum("_n").over(w).alias("_before")).filter(F.col("_before") > 0)
+
+
+def apply_corrections(
+    counted: DataFrame, corrections: DataFrame, row_num_col: str = "row_num_in_batch", keep_rejected: bool = False
+) -> DataFrame:
+    """Final gap-free numbers: running count plus the earlier-bucket correction.
+
+    The corrections table is bounded by the bucket count and broadcast.
+    """
+    numbered = counted.join(F.broadcast(corrections), [_BUCKET, "batch_id"], "left").withColumn(
+        row_num_col,
+        F.when(F.col("_keep"), F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("int"),
+    )
+    if not keep_rejected:
+        numbered = numbered.filter(F.col("_keep"))
+    return numbered.drop("_local", "_before", "_keep")
+
+
 def number_within_batches(
     batched: DataFrame,
     keep: Column,
@@ -143,32 +183,8 @@ def number_within_batches(
     rows do not use up numbers. Rejected rows are dropped, or kept with a
     NULL number when ``keep_rejected`` is set.
     """
-    flagged = batched.withColumn("_keep", F.coalesce(keep, F.lit(False)))
-    # Clustered by bucket already, so this window adds a sort, not a shuffle:
-    # a running count of kept rows inside (bucket, batch).
-    w = Window.partitionBy(_BUCKET, "batch_id").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = flagged.withColumn("_local", F.sum(F.when(F.col("_keep"), F.lit(1)).otherwise(F.lit(0))).over(w))
-    # Kept rows of each batch in earlier buckets. Only a batch that began in
-    # an earlier bucket has any, and each bucket has at most one such batch,
-    # so the filtered table has at most one row per bucket.
-    per_piece = flagged.filter(F.col("_keep")).groupBy(_BUCKET, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = (
-        per_piece.select(
-            _BUCKET,
-            "batch_id",
-            F.sum("_n")
-            .over(Window.partitionBy("batch_id").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))
-            .alias("_before"),
-        )
-        .filter(F.col("_before") > 0)
-    )
-    numbered = local.join(F.broadcast(before), [_BUCKET, "batch_id"], "left").withColumn(
-        row_num_col,
-        F.when(F.col("_keep"), F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("int"),
-    )
-    if not keep_rejected:
-        numbered = numbered.filter(F.col("_keep"))
-    return numbered.drop("_local", "_before", "_keep")
+    counted = running_numbers(batched, keep, order_col)
+    return apply_corrections(counted, straddle_corrections(counted), row_num_col, keep_rejected)
 
 
 def drop_internal(df: DataFrame) -> DataFrame:

@@ -36,8 +36,11 @@ from tillroll.operators.conform import select_by_name
 from tillroll.operators.positions import (
     DEFAULT_BATCH_SIZE,
     DEFAULT_ROWS_PER_BUCKET,
+    apply_corrections,
     drop_internal,
     number_within_batches,
+    running_numbers,
+    straddle_corrections,
     with_batches,
 )
 from tillroll.schemas import (
@@ -215,14 +218,22 @@ def write_transaction_staging(
 ) -> TransactionStaging:
     """Stage purchase lines in one pass and store every line at ``path``.
 
-    The stored table holds each raw line with its parsed values, flags,
-    batch and number, so staging rows, ledger, quarantine and profiles are
-    all cheap scans of it (the kept flag prunes row groups), and the lineage
-    is cut at a durable table in the shared folder instead of a cache that
-    executor loss would drop.
+    The raw file is read and shuffled once: lines are parsed, batched and
+    given their running number inside their bucket, then written. The small
+    table of corrections for batches that straddle a bucket boundary is then
+    computed from the stored lines (three narrow columns) and stored next to
+    them. Staging rows, ledger, quarantine and profiles are all scans of the
+    stored lines (the kept flag prunes row groups), and the lineage is cut at
+    a durable table in the shared folder.
     """
-    transaction_lines(raw, load_time, batch_size, rows_per_bucket).write.mode("overwrite").parquet(path)
-    lines = raw.sparkSession.read.parquet(path)
+    batched = with_batches(parse_transaction_lines(raw), LINE_NO, batch_size, rows_per_bucket)
+    counted = running_numbers(batched, F.col("kept"), LINE_NO).withColumn(LOAD_TIME, load_time_literal(load_time))
+    counted.write.mode("overwrite").parquet(f"{path}/counted")
+    spark = raw.sparkSession
+    stored = spark.read.parquet(f"{path}/counted")
+    straddle_corrections(stored).write.mode("overwrite").parquet(f"{path}/corrections")
+    corrections = spark.read.parquet(f"{path}/corrections")
+    lines = drop_internal(apply_corrections(stored, corrections, keep_rejected=True))
     return TransactionStaging(lines=lines, staged=staged_rows(lines), ledger=batch_ledger(lines))
 
 
