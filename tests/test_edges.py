@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators.conform import MissingColumnsError, select_by_name
 from tillroll.plans import marts, quality, staging
 from tillroll.plans.fact import date_bounds, fact_transactions
 
@@ -40,3 +42,10 @@ def test_three_months_keep_the_middle_one_whole(spark):
     fact = fact_transactions(ts.staged)
     assert sorted(str(r.transaction_date) for r in fact.collect()) == ["2024-02-01", "2024-02-29"]
     assert fact.select(F.countDistinct("transaction_ym")).first()[0] == 1
+
+
+def test_missing_required_column_is_an_error(spark):
+    df = spark.createDataFrame([(1, "2024-01-01")], "line_no long, t_dat string")
+    with pytest.raises(MissingColumnsError):
+        select_by_name(df, ("line_no", "t_dat", "customer_id"))
+    assert select_by_name(df, ("t_dat", "line_no")).columns == ["t_dat", "line_no"]
