@@ -38,6 +38,7 @@ JOBS = {
     "delta_month_changes": jobs.delta_month_changes,
     "required_filter": jobs.required_filter,
     "transaction_rejects": jobs.transaction_rejects,
+    "reject_reasons_by_batch": jobs.reject_reasons_by_batch,
     "assign_batches": jobs.assign_batches,
     "row_num_in_batch": jobs.row_num_in_batch,
     "date_bounds": jobs.date_bounds,

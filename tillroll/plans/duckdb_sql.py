@@ -434,6 +434,12 @@ ORACLE_SQL: dict[str, str] = {
         _AGG_SALES,
     )
     + "\nSELECT * FROM agg_sales",
+    "reject_reasons_by_batch": _with(_LINES)
+    + "\nSELECT batch_id, CAST(count_if(NOT kept) AS BIGINT) AS removed_count, "
+    "CAST(count_if(NOT kept AND bad_date) AS BIGINT) AS bad_date, "
+    "CAST(count_if(NOT kept AND no_customer) AS BIGINT) AS no_customer, "
+    "CAST(count_if(NOT kept AND no_article) AS BIGINT) AS no_article, "
+    "CAST(count_if(NOT kept AND bad_price) AS BIGINT) AS bad_price FROM batched GROUP BY batch_id",
     "required_filter": _with(_LINES)
     + "\nSELECT line_no, t_dat, customer_id, article_id, price, sales_channel_id FROM lines WHERE kept",
     "transaction_rejects": _with(_LINES)

@@ -232,6 +232,11 @@ def transaction_rejects(spark: SparkSession, raw_dir: str, warehouse: Warehouse
     return wh.publish(refresh.QUARANTINE_TABLE, staging.rejected_lines(_staging(spark, raw_dir).lines))
 
 
+def reject_reasons_by_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per batch: removed purchase lines and the count of each reject reason."""
+    return quality.reject_reasons_by_batch(_staging(spark, raw_dir).lines)
+
+
 def required_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Purchase lines whose date, customer, article and price all parse."""
     lines = staging.parse_transaction_lines(raw_table(spark, raw_dir, "transactions_train"))

@@ -338,3 +338,20 @@ def delta_month_changes(fact_before: DataFrame, fact_after: DataFrame) -> DataFr
         F.coalesce("amount_before", F.lit(0)).cast(TOTAL_TYPE).alias("amount_before"),
         F.coalesce("amount_after", F.lit(0)).cast(TOTAL_TYPE).alias("amount_after"),
     )
+
+
+def reject_reasons_by_batch(lines: DataFrame) -> DataFrame:
+    """Per batch: removed lines and how many carried each reject reason.
+
+    One partial-aggregated pass over the parsed lines; every batch with a raw
+    line appears, with zeros when nothing was removed. A line can carry
+    several reasons, so the reason counts may sum to more than removed_count.
+    """
+    rejected = ~F.col("kept")
+    return lines.groupBy("batch_id").agg(
+        F.count_if(rejected).cast("long").alias("removed_count"),
+        *[
+            F.count_if(rejected & F.col(flag)).cast("long").alias(flag)
+            for flag in ("bad_date", "no_customer", "no_article", "bad_price")
+        ],
+    )
