@@ -440,6 +440,31 @@ ORACLE_SQL: dict[str, str] = {
     "CAST(count_if(NOT kept AND no_customer) AS BIGINT) AS no_customer, "
     "CAST(count_if(NOT kept AND no_article) AS BIGINT) AS no_article, "
     "CAST(count_if(NOT kept AND bad_price) AS BIGINT) AS bad_price FROM batched GROUP BY batch_id",
+    "page_fetch": _with(_LINES)
+    + "\nSELECT CAST(row_number() OVER (ORDER BY transaction_date, customer_id, article_id, price, "
+    "sales_channel_id NULLS FIRST, price_amount) - 1 AS BIGINT) AS row_position, "
+    + _FACT_COLS
+    + " FROM fact ORDER BY transaction_date, customer_id, article_id, price, sales_channel_id NULLS FIRST, "
+    "price_amount LIMIT 100",
+    "fact_lookup": _with(_LINES)
+    + f"\nSELECT {_FACT_COLS} FROM fact WHERE transaction_ym = (SELECT max(transaction_ym) FROM fact)",
+    "export_manifest": _with(*_MARTS)
+    + "\nSELECT 'dim_articles' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_articles "
+    "UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers "
+    "UNION ALL SELECT 'fact_transactions', count(*) FROM fact "
+    "UNION ALL SELECT 'agg_sales_monthly', count(*) FROM agg_sales "
+    "UNION ALL SELECT 'agg_article_monthly', count(*) FROM agg_article "
+    "UNION ALL SELECT 'agg_customer_monthly', count(*) FROM agg_customer",
+    "full_refresh": _with(*_MARTS)
+    + "\nSELECT 'stg_articles' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stg_articles "
+    "UNION ALL SELECT 'stg_customers', count(*) FROM stg_customers "
+    "UNION ALL SELECT 'stg_transactions', count(*) FROM staged "
+    "UNION ALL SELECT 'dim_articles', count(*) FROM dim_articles "
+    "UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers "
+    "UNION ALL SELECT 'fact_transactions', count(*) FROM fact "
+    "UNION ALL SELECT 'agg_sales_monthly', count(*) FROM agg_sales "
+    "UNION ALL SELECT 'agg_article_monthly', count(*) FROM agg_article "
+    "UNION ALL SELECT 'agg_customer_monthly', count(*) FROM agg_customer",
     "required_filter": _with(_LINES)
     + "\nSELECT line_no, t_dat, customer_id, article_id, price, sales_channel_id FROM lines WHERE kept",
     "transaction_rejects": _with(_LINES)
