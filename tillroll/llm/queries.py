@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, quality_rules, secrets, token_counts, url_filters
+from tillroll.llm import decontamination, line_dedup, mixing, quality_rules, secrets, simhash, token_counts, url_filters
 from tillroll.session import raw_table
 
 URL_RULES = [
@@ -41,6 +41,33 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stems from benchmark items, and from which."""
+    found = decontamination.find_benchmark(raw_table(spark, sf_dir, "documents"), raw_table(spark, sf_dir, "benchmark"))
+    n_hit = F.aggregate("hits.ranges", F.lit(0).cast("long"), lambda total, r: total + r[1] - r[0])
+    return found.select(
+        "doc_id",
+        "hits.n_words",
+        n_hit.alias("n_hit"),
+        F.size("hits.items").cast("long").alias("n_items"),
+        sha256(F.array_join("hits.items", ",")).alias("items_sha256"),
+    ).withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(raw_table(spark, sf_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines of every document earlier documents hold, and a digest of what stays."""
+    kept = line_dedup.drop_repeated_lines(raw_table(spark, sf_dir, "documents"))
+    return kept.select(
+        "doc_id", "kept.n_lines", "kept.n_dropped", sha256(F.coalesce("kept.text", F.lit(""))).alias("kept_sha256")
+    )
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in every document: counts of the known formats, and the spans of all."""
     docs = raw_table(spark, sf_dir, "documents")
