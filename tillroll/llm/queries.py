@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, line_dedup, mixing, quality_rules, secrets, simhash, token_counts, url_filters
+from tillroll.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    simhash,
+    token_counts,
+    url_filters,
+)
 from tillroll.session import raw_table
 
 URL_RULES = [
@@ -19,12 +30,41 @@ URL_RULES = [
     *(url_filters.host_word_rule("block", word) for word in url_filters.BLOCKED_HOST_WORDS),
 ]
 TOKEN_LIMIT = 2048
+#: Documents below this quality score are rejected.
+LEAST_QUALITY = 0.3
 
 
 def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id; held-out folds are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
+    """Learned from all folds of five but the first; documents labelled good are trusted."""
+    trusted = labels.filter((fold(5) != 0) & (F.col("quality") == 1))
+    return quality_classifier.train_quality(docs.filter(fold(5) != 0), trusted)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it suffices."""
+    docs = raw_table(spark, sf_dir, "documents")
+    model = quality_model(docs, raw_table(spark, sf_dir, "labels"))
+    scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), quality_classifier.quality_score(docs["text"], model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three of four folds."""
+    docs = raw_table(spark, sf_dir, "documents")
+    model = language_id.train_languages(docs.filter(fold(4) != 2))
+    found = docs.select("doc_id", (fold(4) == 2).alias("held_out"), language_id.identify_language(docs["text"], model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Length, symbol, line and repetition counts of every document, and whether the quality rules keep it."""
     return quality_rules.judge_quality(raw_table(spark, sf_dir, "documents"))

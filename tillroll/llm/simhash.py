@@ -11,7 +11,6 @@ chosen for the lowest estimated cost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations
 from math import comb
 
@@ -237,7 +236,8 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest key."""
+    """One document of each group of near-duplicates, the one with the smallest key; those without key stay too."""
     found = near_duplicates(docs, key=key, **options)
-    kept = found.filter(F.col(key) == F.col("component_id")).select(F.col(key).alias(name := free_name(docs, "kept"))).distinct()
-    return docs.join(kept, docs[key] == kept[name], "left_semi")
+    name = free_name(docs, "repeated")
+    repeated = stored(found.filter(found[key] > found["component_id"]).select(found[key].alias(name)), "repeated-documents")
+    return docs.join(repeated, docs[key] == repeated[name], "left_anti")
