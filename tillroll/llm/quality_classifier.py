@@ -112,15 +112,15 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(u[best] / p[best], 0.01, 0.99))
 
 
-def _sample(docs: DataFrame, most: int, key: str, text: str) -> np.ndarray:
-    """Measures of the ``most`` documents of lowest key hash."""
+def _sample(docs: DataFrame, ids: DataFrame, most: int, key: str, text: str) -> np.ndarray:
+    """Measures of the ``most`` documents whose ids have the lowest hashes."""
 
     @column_function("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
         return pa.array([measures(t.as_py() or b"") for t in texts], pa.list_(pa.float64()))
 
-    ids = docs.select(docs[key].alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(most)
-    rows = docs.join(F.broadcast(ids), docs[key] == ids["chosen"], "left_semi")
+    lowest = ids.orderBy(F.xxhash64("id"), "id").limit(most)
+    rows = docs.join(F.broadcast(lowest), docs[key] == lowest["id"], "left_semi")
     return np.array(sorted(row[0] for row in rows.select(measured(as_bytes(docs[text]))).collect()))
 
 
@@ -131,12 +131,12 @@ def train_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     size: POSITIVES and UNLABELLED documents. Labels of bad documents are not
     needed. Without at least two trusted documents, every text scores 0.5.
     """
-    known = trusted.select(trusted[key].alias("trusted_key")).filter("trusted_key IS NOT NULL").distinct()
-    positives = _sample(docs.join(known, docs[key] == known["trusted_key"], "left_semi"), POSITIVES, key, text)
+    ids = docs.select(docs[key].alias("id"))
+    positives = _sample(docs, ids.join(trusted.select(trusted[key].alias("id")), "id", "left_semi"), POSITIVES, key, text)
     if len(positives) < 2:
         n = len(measures(b""))
         return QualityModel(np.zeros((n, RANGES - 1)), np.zeros(n * RANGES), 0.0, 0.5)
-    unlabelled = _sample(docs, UNLABELLED, key, text)
+    unlabelled = _sample(docs, ids, UNLABELLED, key, text)
     edges = np.quantile(unlabelled, np.arange(1, RANGES) / RANGES, axis=0).T
     model = QualityModel(edges, np.zeros(0), 0.0, 0.5)
     p, u = model.one_hot(positives), model.one_hot(unlabelled)
