@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.texts import stored
 
+
 def _with_least(links: DataFrame) -> DataFrame:
     """Directed links (u, v) with ``least``, the smallest vertex linked from u.
 
