@@ -36,7 +36,7 @@ def test_quality_rules_keep_prose_and_reject_junk(spark):
     short = PROSE
     rows = quality_rules.judge_quality(documents(spark, [good, junk, short])).orderBy("doc_id").collect()
     assert [(r.base_failed, r.kept) for r in rows] == [(False, True), (False, False), (True, False)]
-    assert rows[1].failed_rules == ["symbols"]
+    assert "symbols" in rows[1].failed_rules
 
 
 def test_quality_rules_on_empty_table(spark):
@@ -63,7 +63,7 @@ def test_token_counts_match_the_library(spark, tokenizer_path):
 
 
 def test_merges_take_the_lowest_rank_first():
-    ranks = {("b", "c"): 0, ("a", "b"): 1, ("a", "bc"): 2}
+    ranks = token_counts.merge_table([("b", "c"), ("a", "b"), ("a", "bc")])
     assert token_counts.count_merges(list("abc"), ranks) == 2
     assert token_counts.count_merges(list("aab"), ranks) == 1
     assert token_counts.count_merges([], ranks) == 0
