@@ -55,14 +55,25 @@ def truncate_toward_zero(d: Column) -> Column:
     return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
 
 
+def whole_part(number: Column) -> Column:
+    """Plain-number text truncated toward zero, as text or NULL.
+
+    The digits before the point are taken as they stand, so no fraction is
+    long enough to round them; only numbers with an exponent are computed.
+    """
+    computed = truncate_toward_zero(number.try_cast(WIDE_NUMBER_TYPE)).cast("string")
+    digits = F.regexp_extract(number, r"^([+-]?)([0-9]*)", 2)
+    sign = F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.when(number.rlike("[eE]"), computed).otherwise(F.concat(sign, F.when(digits == "", "0").otherwise(digits)))
+
+
 def parse_integer_truncated(c: str | Column, int_type: str) -> Column:
     """Parse raw text as a number and truncate it toward zero to ``int_type``.
 
     NULL when the text is not a plain number or the value is outside the
     target range ('25.7' -> 25, '1e2' -> 100, '-0.5' -> 0).
     """
-    wide = number_text(c).try_cast(WIDE_NUMBER_TYPE)
-    return truncate_toward_zero(wide).try_cast(int_type)
+    return whole_part(number_text(c)).try_cast(int_type)
 
 
 def parse_price(c: str | Column) -> Column:

@@ -3,7 +3,7 @@
 from tillroll.operators.conform import MissingColumnsError, conform_to, drop_columns, select_by_name
 from tillroll.operators.constraints import ConstraintViolation, raise_on_violations, table_violations
 from tillroll.operators.dedup import first_per_key
-from tillroll.operators.joins import has_at_most, lookup_join
+from tillroll.operators.joins import salted_join
 from tillroll.operators.positions import (
     DEFAULT_BATCH_SIZE,
     batch_of,
@@ -23,8 +23,7 @@ __all__ = [
     "drop_columns",
     "drop_internal",
     "first_per_key",
-    "has_at_most",
-    "lookup_join",
+    "salted_join",
     "null_counts",
     "null_profile",
     "number_within_batches",

@@ -1,12 +1,10 @@
-"""Dimension lookups with a size-checked broadcast and hot-key salting."""
+"""Joins of fact lines to dimensions, with hot keys spread over many tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are shipped whole to every task.
-DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
 # A key is hot when it carries more than this share of the fact rows.
 DEFAULT_HOT_SHARE = 0.01
 # Pieces a hot key's rows are split into.
@@ -15,15 +13,6 @@ DEFAULT_SALT_BUCKETS = 32
 _SALT = "_salt"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Keys holding more than ``hot_share`` of the rows of ``facts``.
 
@@ -70,22 +59,3 @@ def salted_join(
         .drop("_hot")
     )
     return salted_facts.join(salted_dim, [key, _SALT], how).drop(_SALT)
-
-
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str,
-    how: str = "left",
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join facts to a dimension with unique keys.
-
-    The dimension's row count is checked first: a dimension proven small is
-    broadcast; a larger one is joined by shuffle with hot keys salted, so a
-    key holding a large share of the facts (a guest account) is spread over
-    many tasks instead of landing on one.
-    """
-    if has_at_most(dim, broadcast_row_limit):
-        return facts.join(F.broadcast(dim), on, how)
-    return salted_join(facts, dim, on, how)

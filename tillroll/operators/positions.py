@@ -28,6 +28,8 @@ DEFAULT_BATCH_SIZE = 200_000
 # Rows per bucket: large enough to keep the bucket tables small (one row per
 # bucket is broadcast), small enough for one task to sort a bucket.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# Smaller inputs get a bucket per core, as long as buckets have this many rows.
+LEAST_ROWS_PER_BUCKET = 10_000
 
 _BUCKET = "_bucket"
 _RANK = "_rank_in_bucket"
@@ -41,7 +43,7 @@ def _with_bucket(df: DataFrame, order_col: str, rows_per_bucket: int) -> DataFra
     ``rows_per_bucket`` rows.
 
     Coarse buckets cut the [min, max] range into equal widths, one per
-    ``rows_per_bucket`` rows. Values need not be dense, so each coarse bucket
+    ``rows_per_bucket`` rows, or more so that all cores have work. Values need not be dense, so each coarse bucket
     is counted (one row per coarse bucket) and split into as many equal-width
     sub-buckets as its count needs; a delivery numbered far above another, or
     any other cluster of values, therefore still spreads over many tasks.
@@ -53,7 +55,9 @@ def _with_bucket(df: DataFrame, order_col: str, rows_per_bucket: int) -> DataFra
         F.max(order_col).alias("hi"),
         F.count(F.lit(1)).alias("n"),
     )
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    busy = F.least(F.lit(cores), F.ceil(F.col("n") / F.lit(LEAST_ROWS_PER_BUCKET)))
+    n_buckets = F.greatest(F.lit(1), busy, F.ceil(F.col("n") / F.lit(rows_per_bucket)))
     width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + F.lit(1)) / n_buckets)).cast("long")
     lo = stats.select(F.col("lo").cast("long")).scalar()
     w = stats.select(width).scalar()

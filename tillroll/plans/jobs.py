@@ -25,11 +25,11 @@ from tillroll.functions.numbers import (
     strict_int_text,
 )
 from tillroll.functions.text import normalize_text, nullif_empty, zero_pad_id
-from tillroll.operators.conform import drop_columns, select_by_name
-from tillroll.operators.constraints import raise_on_violations, table_violations
+from tillroll.operators.conform import select_by_name
+from tillroll.operators.constraints import raise_on_violations
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.positions import DEFAULT_BATCH_SIZE, drop_internal, number_within_batches, with_batches
-from tillroll.plans import dimensions, marts, quality, refresh, staging
+from tillroll.plans import analytics, dimensions, marts, quality, refresh, staging
 from tillroll.plans.fact import date_bounds as _date_bounds
 from tillroll.plans.fact import fact_transactions as _fact
 from tillroll.plans.fact import full_month_trim as _trim
@@ -38,10 +38,7 @@ from tillroll.schemas import (
     ARTICLE_CODE_COLUMNS,
     ARTICLE_COLUMNS,
     CUSTOMER_COLUMNS,
-    DECLARED_LENGTHS,
     LINE_NO,
-    NOT_NULL_COLUMNS,
-    PRIMARY_KEYS,
     TRANSACTION_COLUMNS,
 )
 from tillroll.session import new_run_dir, raw_table
@@ -75,8 +72,14 @@ def _stg_customers(spark: SparkSession, raw_dir: str, load_time=None) -> DataFra
     return staging.stage_customers(raw_table(spark, raw_dir, "customers"), load_time)
 
 
+def _clean_lines(spark: SparkSession, raw_dir: str, *tables: str) -> DataFrame:
+    """Kept purchase lines of the history, or of ``tables`` together, without batches."""
+    raws = [raw_table(spark, raw_dir, name) for name in tables or ("transactions_train",)]
+    return staging.clean_lines(staging.union_deliveries(*raws))
+
+
 def _fact_df(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _fact(_staged(spark, raw_dir))
+    return _fact(_clean_lines(spark, raw_dir))
 
 
 # --- cleaning expressions -------------------------------------------------------
@@ -169,7 +172,7 @@ def stage_articles(spark: SparkSession, raw_dir: str, warehouse: Warehouse | Non
     """Write stg_articles and its QA report; return the stored table."""
     wh = _wh(spark, warehouse)
     stg = wh.publish("stg_articles", _stg_articles(spark, raw_dir, load_time))
-    write_reports(quality.table_report_lines(stg, ARTICLE_COLUMNS, "articles_summary"), wh.path("qa_reports/articles"))
+    write_reports(quality.table_report_lines(stg, ARTICLE_COLUMNS, "articles_summary"), wh.folder("qa_reports/articles"))
     return stg
 
 
@@ -177,7 +180,7 @@ def stage_customers(spark: SparkSession, raw_dir: str, warehouse: Warehouse | No
     """Write stg_customers and its QA report; return the stored table."""
     wh = _wh(spark, warehouse)
     stg = wh.publish("stg_customers", _stg_customers(spark, raw_dir, load_time))
-    write_reports(quality.table_report_lines(stg, CUSTOMER_COLUMNS, "customers_summary"), wh.path("qa_reports/customers"))
+    write_reports(quality.table_report_lines(stg, CUSTOMER_COLUMNS, "customers_summary"), wh.folder("qa_reports/customers"))
     return stg
 
 
@@ -195,7 +198,8 @@ def stage_transactions(
     stg_t, ledger, profile = refresh.stage_transactions_with_outputs(
         raw_table(spark, raw_dir, "transactions_train"), wh, settings
     )
-    write_reports(quality.transaction_report_lines(ledger, profile, stg_t), wh.path("qa_reports/transactions"))
+    refresh.keep_ledger(wh, ledger, settings.run_id)
+    write_reports(quality.transaction_report_lines(ledger, profile, stg_t), wh.folder("qa_reports/transactions"))
     return stg_t
 
 
@@ -204,8 +208,8 @@ def batch_ledger(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None
     wh = _wh(spark, warehouse)
     run_id = run_id or refresh.RefreshSettings().resolved().run_id
     ledger = _staging(spark, raw_dir).ledger
-    append_ledger(ledger, wh.path(refresh.LEDGER_FOLDER), run_id)
-    stored = read_ledger(spark, wh.path(refresh.LEDGER_FOLDER))
+    append_ledger(ledger, wh.folder(refresh.LEDGER_FOLDER), run_id)
+    stored = read_ledger(spark, wh.folder(refresh.LEDGER_FOLDER))
     return stored.filter(F.col("run_id") == run_id).drop("run_id")
 
 
@@ -216,7 +220,7 @@ def run_qa_summary(spark: SparkSession, raw_dir: str, warehouse: Warehouse | Non
     summary = quality.run_qa_summary(ts.staged, ts.ledger)
     wh.write("run_qa_summary", summary)
     stored = wh.read("run_qa_summary")
-    write_reports(quality.summary_report_lines(stored), wh.path("qa_reports/summary"))
+    write_reports(quality.summary_report_lines(stored), wh.folder("qa_reports/summary"))
     return stored
 
 
@@ -258,7 +262,7 @@ def row_num_in_batch(spark: SparkSession, raw_dir: str, batch_size: int = DEFAUL
 
 def drop_lineage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Staged purchase lines without their load lineage columns."""
-    return drop_columns(_staged(spark, raw_dir), "batch_id", "row_num_in_batch", "load_time", "transaction_sk")
+    return _clean_lines(spark, raw_dir)
 
 
 def conform_delta(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -275,21 +279,22 @@ def staging_load(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None
 
 
 def staging_append(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None, load_time=None) -> DataFrame:
-    """Empty stg_transactions, then append the staged batches to it.
+    """Start stg_transactions anew, then append the staged batches to it.
 
     All batches are appended by one parallel job (clustered by batch, so each
     file covers a contiguous run of batches); append mode never rewrites rows
-    already stored.
+    already stored. The new content becomes current when it is complete.
     """
     wh = _wh(spark, warehouse)
     staged = _staged(spark, raw_dir, load_time)
-    wh.write("stg_transactions", staged.limit(0))
-    (
-        staged.repartitionByRange("batch_id", "row_num_in_batch")
-        .sortWithinPartitions("batch_id", "row_num_in_batch")
-        .write.mode("append")
-        .parquet(wh.path("stg_transactions"))
-    )
+    with wh.together():
+        wh.write("stg_transactions", staged.limit(0))
+        (
+            staged.repartitionByRange("batch_id", "row_num_in_batch")
+            .sortWithinPartitions("batch_id", "row_num_in_batch")
+            .write.mode("append")
+            .parquet(wh.path("stg_transactions"))
+        )
     return wh.read("stg_transactions")
 
 
@@ -314,15 +319,11 @@ def dedup_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _check_and_publish(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
-    violations = table_violations(
-        name,
-        df,
-        not_null=NOT_NULL_COLUMNS.get(name, ()),
-        unique_key=PRIMARY_KEYS.get(name),
-        max_lengths=DECLARED_LENGTHS.get(name),
-    )
-    raise_on_violations(violations, name)
-    return wh.publish_fact(df) if name == "fact_transactions" else wh.publish(name, df)
+    """Store a table as a new version, which becomes current only if it breaks no constraint."""
+    with wh.together():
+        stored = wh.publish_fact(df) if name == "fact_transactions" else wh.publish(name, df)
+        raise_on_violations(quality.declared_violations(name, stored), name)
+    return stored
 
 
 def dim_articles(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -347,7 +348,7 @@ def fact_transactions(spark: SparkSession, raw_dir: str, warehouse: Warehouse |
 
 def date_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First and last purchase day and the interior full-month range."""
-    return _date_bounds(_staged(spark, raw_dir))
+    return _date_bounds(_clean_lines(spark, raw_dir))
 
 
 def full_month_trim(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -420,6 +421,34 @@ def page_fetch(spark: SparkSession, raw_dir: str, offset: int = 0, size: int = 1
     return page.select((F.row_number().over(w) - 1 + offset).cast("long").alias("row_position"), *fact.columns)
 
 
+# --- analyses -----------------------------------------------------------------------
+
+
+def customer_first_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per customer, first and latest purchase day and lines per active month."""
+    return analytics.customer_first_purchase(_fact_df(spark, raw_dir))
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month still buy in later months."""
+    return analytics.cohort_retention(_fact_df(spark, raw_dir))
+
+
+def article_markdowns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per article, the regular price and what was sold below it."""
+    return analytics.article_markdowns(_fact_df(spark, raw_dir))
+
+
+def sales_hierarchy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly sales with subtotals along the product hierarchy."""
+    return analytics.sales_hierarchy(_fact_df(spark, raw_dir), dimensions.dim_articles(_stg_articles(spark, raw_dir)))
+
+
+def types_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product types that customers buy on the same day."""
+    return analytics.types_bought_together(_fact_df(spark, raw_dir), dimensions.dim_articles(_stg_articles(spark, raw_dir)))
+
+
 # --- QA and checks ----------------------------------------------------------------
 
 
@@ -456,7 +485,7 @@ def qa_report_lines(spark: SparkSession, raw_dir: str, warehouse: Warehouse | No
     lines = quality.qa_report_lines(_stg_articles(spark, raw_dir), _stg_customers(spark, raw_dir), ts.ledger, profile, ts.staged)
     wh.write("qa_report_lines", lines)
     stored = wh.read("qa_report_lines")
-    write_reports(stored, wh.path(refresh.REPORTS_FOLDER))
+    write_reports(stored, wh.folder(refresh.REPORTS_FOLDER))
     return stored
 
 
@@ -477,12 +506,13 @@ def orphan_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per mart and month: mart sums against the fact (over stored tables)."""
     wh = _wh(spark, warehouse)
-    staged = {
-        "stg_articles": wh.publish("stg_articles", _stg_articles(spark, raw_dir)),
-        "stg_customers": wh.publish("stg_customers", _stg_customers(spark, raw_dir)),
-        "stg_transactions": wh.publish("stg_transactions", _staged(spark, raw_dir)),
-    }
-    star = refresh.publish_star(wh, staged)
+    with wh.together():
+        staged = {
+            "stg_articles": wh.publish("stg_articles", _stg_articles(spark, raw_dir)),
+            "stg_customers": wh.publish("stg_customers", _stg_customers(spark, raw_dir)),
+            "stg_transactions": wh.publish("stg_transactions", _staged(spark, raw_dir)),
+        }
+        star = refresh.publish_star(wh, staged)
     return quality.mart_reconciliation(
         star["fact_transactions"], star["agg_sales_monthly"], star["agg_article_monthly"], star["agg_customer_monthly"]
     )
@@ -526,8 +556,9 @@ def export_manifest(spark: SparkSession, raw_dir: str, warehouse: Warehouse | No
     """Publish the six tables as Parquet datasets; rows per dataset."""
     wh = _wh(spark, warehouse)
     settings = refresh.RefreshSettings().resolved()
-    staged = refresh.stage_all(spark, raw_dir, wh, settings)
-    star = refresh.publish_star(wh, staged)
+    with wh.together():
+        staged = refresh.stage_all(spark, raw_dir, wh, settings)
+        star = refresh.publish_star(wh, staged)
     root = export_root or new_run_dir(spark, "export")
     return export_tables(spark, {t: star[t] for t in refresh.EXPORTED_TABLES}, root)
 
@@ -553,12 +584,17 @@ def refresh_after_delta(spark: SparkSession, raw_dir: str, warehouse: Warehouse
 def delta_month_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per month: fact lines and amount from the main history alone and after
     adding the new delivery, and whether the month was already published."""
-    before = _fact_df(spark, raw_dir)
-    union = staging.union_deliveries(
-        raw_table(spark, raw_dir, "transactions_train"), raw_table(spark, raw_dir, "transactions_delta")
-    )
-    staged_all = staging.write_transaction_staging(union, f"{new_run_dir(spark, 'staging-all')}/lines").staged
-    return quality.delta_month_changes(before, _fact(staged_all))
+    after = _fact(_clean_lines(spark, raw_dir, "transactions_train", "transactions_delta"))
+    return quality.delta_month_changes(_fact_df(spark, raw_dir), after)
+
+
+def publish_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the history, then add the new delivery to staging, fact and marts in one commit."""
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'delivery')}/warehouse")
+    settings = refresh.RefreshSettings().resolved()
+    with wh.together():
+        refresh.publish_star(wh, refresh.stage_all(spark, raw_dir, wh, settings))
+    return refresh.publish_delivery(spark, raw_dir, raw_table(spark, raw_dir, "transactions_delta"), wh)
 
 
 def fact_lookup(

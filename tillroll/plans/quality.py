@@ -17,7 +17,6 @@ from tillroll.functions.formatting import null_line, thousands
 from tillroll.functions.numbers import TOTAL_TYPE
 from tillroll.functions.text import is_missing_raw
 from tillroll.operators.constraints import table_violations
-from tillroll.operators.joins import lookup_join
 from tillroll.operators.profile import count_column, null_counts, null_profile, to_long_profile
 from tillroll.schemas import (
     ARTICLE_COLUMNS,
@@ -228,7 +227,7 @@ def _unknown_by_month(fact: DataFrame, dim: DataFrame, key: str, prefix: str) ->
         F.count(F.lit(1)).alias("_n"), F.sum("price_amount").alias("_amt")
     )
     known = dim.select(key, F.lit(True).alias("_known"))
-    j = lookup_join(per_key, known, key, "left")
+    j = per_key.join(known, key, "left")
     unknown = F.col("_known").isNull()
     return j.groupBy("transaction_ym").agg(
         F.sum("_n").cast("long").alias("total_lines"),
@@ -296,23 +295,21 @@ def layer_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def declared_violations(name: str, df: DataFrame) -> DataFrame:
+    """Violations of the keys, NOT NULL columns and lengths declared for table ``name``."""
+    return table_violations(
+        name,
+        df,
+        not_null=NOT_NULL_COLUMNS.get(name, ()),
+        unique_key=PRIMARY_KEYS.get(name),
+        max_lengths=DECLARED_LENGTHS.get(name),
+    )
+
+
 def constraint_violations(dim_articles: DataFrame, dim_customers: DataFrame, fact: DataFrame) -> DataFrame:
     """Key, NOT NULL and declared-length violations of the publishable tables."""
-    parts = [
-        table_violations(
-            name,
-            df,
-            not_null=NOT_NULL_COLUMNS.get(name, ()),
-            unique_key=PRIMARY_KEYS.get(name),
-            max_lengths=DECLARED_LENGTHS.get(name),
-        )
-        for name, df in (
-            ("dim_articles", dim_articles),
-            ("dim_customers", dim_customers),
-            ("fact_transactions", fact),
-        )
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    tables = {"dim_articles": dim_articles, "dim_customers": dim_customers, "fact_transactions": fact}
+    return reduce(DataFrame.unionByName, (declared_violations(name, df) for name, df in tables.items()))
 
 
 def delta_month_changes(fact_before: DataFrame, fact_after: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Whole-warehouse runs: full refresh, rerun check, refresh after new deliveries.
 
-A full refresh is one Spark application: staging tables are written first;
-dimensions and the fact are checked against their constraints *before*
-anything is published, so a violating run fails and the published tables
-keep their earlier content; then dimensions, fact, marts, QA outputs and the
-Parquet exports are written. Every table is replaced, never appended (the
-batch ledger, which keeps one folder per run id, is the one exception).
+A full refresh is one Spark application. Staging tables, dimensions, fact and
+marts are written as new versions, dimensions and fact are checked against
+their constraints, and all tables are then switched at once: a run that fails
+or is refused changes none of them. Ledger, reports and Parquet exports follow.
+Every table is replaced, never appended (the batch ledger, which keeps one
+folder per run id, is the one exception).
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.constraints import raise_on_violations
+from tillroll.operators.constraints import ConstraintViolation, raise_on_violations
 from tillroll.operators.positions import DEFAULT_BATCH_SIZE, DEFAULT_ROWS_PER_BUCKET
 from tillroll.plans import dimensions, marts, quality, staging
 from tillroll.plans.fact import fact_transactions
 from tillroll.session import raw_table
 from tillroll.sources.exports import export_tables
-from tillroll.sources.ledgers import append_ledger, read_ledger, write_reports
+from tillroll.sources.ledgers import append_ledger, write_reports
 from tillroll.sources.warehouse import Warehouse
 
 STORED_TABLES = (
@@ -74,36 +74,39 @@ class RefreshSettings:
 def stage_transactions_with_outputs(
     raw_transactions: DataFrame, wh: Warehouse, settings: RefreshSettings
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write stg_transactions, the quarantine and this run's ledger rows.
+    """Write stg_transactions, the quarantine, the batch ledger and the null profile.
 
-    Returns (staged, ledger, batch_profile) read back from storage. All raw
+    Returns (staged, ledger, batch_profile) read back from storage. The ledger
+    joins those of earlier runs by :func:`keep_ledger`. All raw
     lines are parsed, batched and numbered in one pass and stored as
     ``stg_transaction_lines``; every output is a scan of that table.
     """
     ts = staging.write_transaction_staging(
-        raw_transactions, wh.path(LINES_TABLE), settings.load_time, settings.batch_size, settings.rows_per_bucket
+        raw_transactions, wh.new_path(LINES_TABLE), settings.load_time, settings.batch_size, settings.rows_per_bucket
     )
     stg_t = wh.publish("stg_transactions", ts.staged)
     wh.write(QUARANTINE_TABLE, staging.rejected_lines(ts.lines))
-    append_ledger(ts.ledger, wh.path(LEDGER_FOLDER), settings.run_id)
-    ledger = (
-        read_ledger(wh.spark, wh.path(LEDGER_FOLDER)).filter(F.col("run_id") == settings.run_id).drop("run_id")
-    )
+    ledger = wh.publish("batch_ledger", ts.ledger)
     # Small (one row per batch, stage and column): stored with the reports.
     wh.write("batch_null_profile", quality.batch_null_profile(ts.lines, stg_t))
     return stg_t, ledger, wh.read("batch_null_profile")
 
 
+def keep_ledger(wh: Warehouse, ledger: DataFrame, run_id: str) -> None:
+    """Add a run's ledger rows to the store of all runs."""
+    append_ledger(ledger, wh.folder(LEDGER_FOLDER), run_id)
+
+
 def stage_all(spark: SparkSession, raw_dir: str, wh: Warehouse, settings: RefreshSettings) -> dict[str, DataFrame]:
-    """Write the three staging tables, quarantine, ledger and QA reports."""
+    """Write the three staging tables, quarantine, ledger and null profile; also returns the QA reports' lines."""
     lt = settings.load_time
     stg_a = wh.publish("stg_articles", staging.stage_articles(raw_table(spark, raw_dir, "articles"), lt))
     stg_c = wh.publish("stg_customers", staging.stage_customers(raw_table(spark, raw_dir, "customers"), lt))
     stg_t, ledger, profile = stage_transactions_with_outputs(
         raw_table(spark, raw_dir, "transactions_train"), wh, settings
     )
-    write_reports(quality.qa_report_lines(stg_a, stg_c, ledger, profile, stg_t), wh.path(REPORTS_FOLDER))
-    return {"stg_articles": stg_a, "stg_customers": stg_c, "stg_transactions": stg_t, "ledger": ledger}
+    reports = quality.qa_report_lines(stg_a, stg_c, ledger, profile, stg_t)
+    return {"stg_articles": stg_a, "stg_customers": stg_c, "stg_transactions": stg_t, "ledger": ledger, "reports": reports}
 
 
 def publish_star(wh: Warehouse, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -142,10 +145,13 @@ def full_refresh(
     Returns (table_name, row_count) for the nine stored tables.
     """
     settings = (settings or RefreshSettings()).resolved()
-    staged = stage_all(spark, raw_dir, wh, settings)
-    star = publish_star(wh, staged)
+    with wh.together():
+        staged = stage_all(spark, raw_dir, wh, settings)
+        star = publish_star(wh, staged)
+    keep_ledger(wh, staged["ledger"], settings.run_id)
+    write_reports(staged["reports"], wh.folder(REPORTS_FOLDER))
     tables = {**staged, **star}
-    export_root = settings.export_root or wh.path("exports")
+    export_root = settings.export_root or f"{wh.folder('exports')}/{settings.run_id}"
     export_tables(spark, {t: tables[t] for t in EXPORTED_TABLES}, export_root)
     return quality.layer_row_counts({t: wh.read(t) for t in STORED_TABLES})
 
@@ -199,9 +205,49 @@ def refresh_after_delta(
 
     Month bounds are recomputed over every staged line, so a month completed
     by the new files becomes interior and late lines count in their own month.
+    A fact that breaks a constraint is refused, and no table changes.
     """
     settings = (settings or RefreshSettings()).resolved()
     union = staging.union_deliveries(*raw_transactions)
-    stg_t, _, _ = stage_transactions_with_outputs(union, wh, settings)
-    fact = wh.publish_fact(fact_transactions(stg_t))
-    return wh.publish("agg_sales_monthly", marts.agg_sales_monthly(fact))
+    with wh.together():
+        stg_t, ledger, _ = stage_transactions_with_outputs(union, wh, settings)
+        fact = wh.publish_fact(fact_transactions(stg_t))
+        raise_on_violations(quality.declared_violations("fact_transactions", fact), "fact_transactions")
+        mart = wh.publish("agg_sales_monthly", marts.agg_sales_monthly(fact))
+    keep_ledger(wh, ledger, settings.run_id)
+    return mart
+
+
+DELIVERY_TABLES = ("stg_transactions", "fact_transactions", "agg_sales_monthly", "agg_article_monthly", "agg_customer_monthly")
+
+
+def publish_delivery(
+    spark: SparkSession, raw_dir: str, delivery: DataFrame, wh: Warehouse, settings: RefreshSettings | None = None
+) -> DataFrame:
+    """Add a delivery of purchase lines to the history in ``raw_dir``, in staging, fact and marts at once.
+
+    Returns per table its rows before and after, and whether the delivery was
+    published. If the dimensions or the fact break a constraint, it is refused
+    whole and every table keeps its content.
+    """
+    settings = (settings or RefreshSettings()).resolved()
+    rows = lambda: {t: wh.read(t).count() if wh.has(t) else 0 for t in DELIVERY_TABLES}
+    before, published = rows(), True
+    union = staging.union_deliveries(raw_table(spark, raw_dir, "transactions_train"), delivery)
+    try:
+        with wh.together():
+            staged = {
+                "stg_articles": staging.stage_articles(raw_table(spark, raw_dir, "articles"), settings.load_time),
+                "stg_customers": staging.stage_customers(raw_table(spark, raw_dir, "customers"), settings.load_time),
+            }
+            staged["stg_transactions"], ledger, _ = stage_transactions_with_outputs(union, wh, settings)
+            publish_star(wh, staged)
+    except ConstraintViolation:
+        published = False
+    else:
+        keep_ledger(wh, ledger, settings.run_id)
+    after = rows()
+    return spark.createDataFrame(
+        [(t, before[t], after[t], published) for t in DELIVERY_TABLES],
+        "table_name string, rows_before bigint, rows_after bigint, published boolean",
+    )

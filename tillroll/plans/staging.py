@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_from_stripped
 from tillroll.functions.numbers import (
     PRICE_TYPE,
-    WIDE_NUMBER_TYPE,
     number_from_stripped,
     parse_age,
-    truncate_toward_zero,
+    whole_part,
 )
 from tillroll.functions.text import (
     normalize_text,
@@ -113,7 +112,7 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
         second_pass(F.col("_s_customer_id")).alias("customer_id"),
         second_pass(F.col("_s_article_id")).alias("article_id"),
         number_from_stripped(F.col("_s_price")).try_cast(PRICE_TYPE).alias("price"),
-        number_from_stripped(F.col("_s_sales_channel_id")).try_cast(WIDE_NUMBER_TYPE).alias("_channel"),
+        number_from_stripped(F.col("_s_sales_channel_id")).alias("_channel"),
     )
     return parsed.select(
         LINE_NO,
@@ -122,7 +121,7 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
         "customer_id",
         "article_id",
         "price",
-        truncate_toward_zero(F.col("_channel")).try_cast("smallint").alias("sales_channel_id"),
+        whole_part(F.col("_channel")).try_cast("smallint").alias("sales_channel_id"),
         F.col("t_dat").isNull().alias("bad_date"),
         F.col("customer_id").isNull().alias("no_customer"),
         F.col("article_id").isNull().alias("no_article"),
@@ -136,6 +135,16 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """The kept purchase lines with their staged values, without batch, number and load time.
+
+    For the fact and all that follows from it; needs no shuffle.
+    """
+    return parse_transaction_lines(raw).filter(F.col("kept")).select(
+        "t_dat", "customer_id", zero_pad_id("article_id").alias("article_id"), "price", "sales_channel_id"
+    )
+
+
 @dataclass
 class TransactionStaging:
     """Outputs of one purchase-line load.

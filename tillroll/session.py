@@ -14,7 +14,8 @@ def shared_work_dir(spark: SparkSession) -> str:
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is read
     from the session. Only when it is unset (local runs and tests) a fresh
-    local folder is created and registered as the checkpoint directory.
+    local folder is created and registered as the checkpoint directory. The
+    executors of a cluster would not share it, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +25,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tillroll-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")

@@ -1,13 +1,19 @@
 """Stored tables of the warehouse: Parquet datasets under one root folder.
 
-Every table is replaced as a whole on each write (static overwrite), so a
-rerun never stacks copies and no stale month survives. Tables are read back
-with their declared schema, so even an empty table keeps its column types.
+Every write of a table makes a new version folder; no earlier file is changed
+or removed. A numbered manifest names the current version of each table, and
+creating the next manifest switches tables in one step: a write that fails
+leaves the earlier content, and results read earlier stay readable. Tables are
+read back with their declared schema, so even an empty table keeps its column
+types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,15 +36,76 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict[str, str] | None = None
 
     @classmethod
     def default(cls, spark: SparkSession) -> Warehouse:
         """The warehouse under the session's shared work folder."""
         return cls(spark, f"{shared_work_dir(spark)}/warehouse")
 
-    def path(self, name: str) -> str:
+    def folder(self, name: str) -> str:
+        """Folder of a store without versions, such as reports and ledgers by run."""
         return f"{self.root}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A fresh version folder for table ``name``."""
+        return f"{self.root}/versions/{name}/{uuid.uuid4().hex}"
+
+    def path(self, name: str) -> str:
+        """Folder of the current version of table ``name``, inside a block of :meth:`together` the one written there."""
+        current = self._manifest()[1] | (self._pending or {})
+        if name not in current:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return current[name]
+
+    def has(self, name: str) -> bool:
+        """Whether table ``name`` was ever written."""
+        return name in self._manifest()[1] | (self._pending or {})
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Switch all tables written inside the block at once, at its end; none if it fails."""
+        if self._pending is not None:  # part of an outer block
+            yield
+            return
+        self._pending = {}
+        try:
+            yield
+            written = self._pending
+        finally:
+            self._pending = None
+        self._switch(written)
+
+    def _files(self):
+        """Hadoop's path class, the file system of the root, and the manifests' folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        folder = path(f"{self.root}/manifests")
+        return path, folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def _manifest(self) -> tuple[int, dict[str, str]]:
+        """Number and content of the latest manifest."""
+        path, files, folder = self._files()
+        names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+        numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+        if not numbers:
+            return 0, {}
+        stream = files.open(path(folder, f"{max(numbers)}.json"))
+        try:
+            return max(numbers), json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _switch(self, written: Mapping[str, str]) -> None:
+        """Create the next manifest; a concurrent one of the same number makes this fail."""
+        number, current = self._manifest()
+        path, files, folder = self._files()
+        draft, final = path(folder, f"{uuid.uuid4().hex}.draft"), path(folder, f"{number + 1}.json")
+        stream = files.create(draft, False)
+        stream.write(bytearray(json.dumps(current | dict(written)).encode()))
+        stream.close()
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"another run has published to {self.root} meanwhile")
+
     @staticmethod
     def read_schema(name: str) -> T.StructType:
         """Declared schema of a stored table."""
@@ -66,12 +133,15 @@ class Warehouse:
             df = df.sortWithinPartitions(*partition_by, *sort_within)
         elif sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.write
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        path = self.new_path(name)
+        writer.parquet(path)
+        with self.together():
+            self._pending[name] = path
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or TABLE_SCHEMAS.get(name)
