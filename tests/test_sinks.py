@@ -128,9 +128,9 @@ def test_full_refresh_twice_is_identical(spark, tmp_dir):
 def test_fact_is_partitioned_by_month(spark, fact, tmp_dir):
     wh = Warehouse(spark, tmp_dir)
     wh.write_fact(fact)
-    months = sorted(os.path.basename(p) for p in glob.glob(os.path.join(tmp_dir, "fact_transactions", "transaction_ym=*")))
+    months = sorted(os.path.basename(p) for p in glob.glob(os.path.join(wh.path("fact_transactions"), "transaction_ym=*")))
     assert months == sorted(f"transaction_ym={r[0]}" for r in fact.select("transaction_ym").distinct().collect())
     # A second write replaces every month (no stale month survives).
     wh.write_fact(fact.filter(F.col("transaction_ym") > months[-2].split("=")[1]))
-    left = glob.glob(os.path.join(tmp_dir, "fact_transactions", "transaction_ym=*"))
+    left = glob.glob(os.path.join(wh.path("fact_transactions"), "transaction_ym=*"))
     assert len(left) == 1
