@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.llm.texts import stored
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """Directed links (u, v) with ``least``, the smallest vertex linked from u.
+#: The links of a vertex are spread over so many tasks when they are joined.
+SALTS = 8
 
-    The minimums are written first: the join then has a plain table on both
-    sides, and Spark can split the links of a vertex that has very many.
-    """
-    return links.join(stored(links.groupBy("u").agg(F.min("v").alias("least")), "least-neighbours"), "u")
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """Directed links (u, v) with ``least``, the smallest vertex linked from u."""
+    least = links.groupBy("u").agg(F.min("v").alias("least"))
+    spread = least.withColumn("salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
+    return links.withColumn("salt", F.pmod(F.hash("v"), F.lit(SALTS))).join(spread, ["u", "salt"]).drop("salt")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
