@@ -186,8 +186,9 @@ def qa_report_lines(
 
 def _duplicates(stg: DataFrame, table_name: str, key: str) -> DataFrame:
     compared = [c for c in stg.columns if c not in (SOURCE_POSITION, LOAD_TIME)]
+    repeated = stg.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key)
     versions = (
-        stg.filter(F.col(key).isNotNull())
+        stg.join(repeated, key, "left_semi")
         .groupBy(*compared)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(SOURCE_POSITION).alias("_pos"))
     )
@@ -212,8 +213,9 @@ def _duplicates(stg: DataFrame, table_name: str, key: str) -> DataFrame:
 def duplicate_keys(stg_articles: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Staged ids occurring on two or more rows, with copies and distinct versions.
 
-    Two partial-aggregated passes: identical rows collapse first (so a hot
-    key shrinks on each task before moving), then versions are counted per key.
+    Ids are counted first, without the other columns, so that only the few
+    rows of repeated ids are compared. Identical rows collapse on each task
+    before they move, then versions are counted per id.
     """
     return _duplicates(stg_articles, "stg_articles", "article_id").unionByName(
         _duplicates(stg_customers, "stg_customers", "customer_id")

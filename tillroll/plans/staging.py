@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -88,25 +89,27 @@ def stage_customers(raw: DataFrame, load_time: LoadTime = None) -> DataFrame:
     )
 
 
-def parse_transaction_lines(raw: DataFrame) -> DataFrame:
+def parse_transaction_lines(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every raw purchase line with its raw text, parsed values and reject flags.
 
     Columns: line_no, raw_<col> for the five raw texts, t_dat (date),
     customer_id and article_id (normalized, not yet padded), price
     (decimal(18,10)), sales_channel_id (smallint), bad_date, no_customer,
-    no_article, bad_price and kept.
+    no_article, bad_price and kept. Columns named in ``carry`` stay as they are.
 
     Cleaning runs in steps (strip once, then parse the stripped text) so each
     value is trimmed and pattern-matched once per row, not once per use.
     """
-    raw = select_by_name(raw, (LINE_NO, *TRANSACTION_COLUMNS))
+    raw = select_by_name(raw, (LINE_NO, *TRANSACTION_COLUMNS, *carry))
     stripped = raw.select(
         F.col(LINE_NO).cast("long").alias(LINE_NO),
+        *carry,
         *[F.col(c).alias(f"raw_{c}") for c in TRANSACTION_COLUMNS],
         *[strip_whitespace(null_if_first_pass_token(c)).alias(f"_s_{c}") for c in TRANSACTION_COLUMNS],
     )
     parsed = stripped.select(
         LINE_NO,
+        *carry,
         *[f"raw_{c}" for c in TRANSACTION_COLUMNS],
         date_from_stripped(F.col("_s_t_dat")).alias("t_dat"),
         second_pass(F.col("_s_customer_id")).alias("customer_id"),
@@ -116,6 +119,7 @@ def parse_transaction_lines(raw: DataFrame) -> DataFrame:
     )
     return parsed.select(
         LINE_NO,
+        *carry,
         *[f"raw_{c}" for c in TRANSACTION_COLUMNS],
         "t_dat",
         "customer_id",
