@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.shipping import column_function
-from tillroll.llm.texts import as_bytes
+from tillroll.llm.texts import as_bytes, uniform_hash
 
 #: N-grams of 1 to so many bytes are hashed into so many features.
 LONGEST = 4
@@ -92,15 +92,17 @@ def train_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     """Learn the languages of ``docs`` from a sample of bounded size.
 
     Each language gives its DOCUMENTS_PER_LANGUAGE documents of lowest key
-    hash; beyond DOCUMENTS in all, the lowest hashes of all languages stay.
-    Rows without language or text teach nothing. Besides whole texts, the
-    classifiers learn from their first and last words, as short texts look.
+    hash; beyond DOCUMENTS in all, the most frequent languages and the lowest
+    hashes stay. Rows without language or text teach nothing. Besides whole
+    texts, the classifiers learn from their first and last words, as short
+    texts look.
     """
-    known = docs.filter(docs[lang].isNotNull() & docs[text].isNotNull())
-    draw = F.xxhash64(F.lit(seed), known[key])
-    ranked = known.select(known[key].alias("key"), known[lang].alias("lang"), draw.alias("draw")).withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "key"))
-    )
+    named = docs.filter(docs[lang].isNotNull())
+    ids = named.select(named[key].alias("key"), named[lang].alias("lang"), uniform_hash(F.lit(seed), named[key]).alias("draw"))
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(DOCUMENTS)
+    # Twice as many as needed pass on average, so no task ranks a whole language.
+    few = ids.join(F.broadcast(sizes), "lang").filter(F.col("draw") * F.col("size") < 2 * DOCUMENTS_PER_LANGUAGE)
+    ranked = few.drop("size").withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "key")))
     chosen = ranked.filter(F.col("place") <= DOCUMENTS_PER_LANGUAGE).orderBy("place", "draw").limit(DOCUMENTS)
 
     @column_function("array<binary>")
@@ -112,6 +114,7 @@ def train_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
             rows.append([ngram_features(b" ".join(part)).astype(np.float16).tobytes() for part in parts])
         return pa.array(rows, pa.list_(pa.binary()))
 
+    known = named.filter(named[text].isNotNull())
     sample = known.select(known[key].alias("key"), F.lower(known[text]).alias("text")).join(F.broadcast(chosen), "key")
     rows = sample.select("key", "lang", F.explode(examples(as_bytes(sample["text"]))).alias("features")).collect()
     rows.sort(key=lambda row: (str(row["key"]), row["lang"], bytes(row["features"])))  # sums depend on order

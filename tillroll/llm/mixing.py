@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import free_name, split_words, stored
+from tillroll.llm.texts import free_name, split_words, stored, uniform_hash
 
 
 def text_size(text: Column) -> Column:
@@ -68,7 +68,7 @@ def plan_mix(
     targets = targets.select(F.struct("*").alias(name := free_name(docs, "mix")))
     joined = docs.join(targets, docs[source].eqNullSafe(targets[name]["source"]), "left")
     rate = F.coalesce(F.try_divide(targets[name]["target"], targets[name]["source_size"]), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[key], docs[text]), 11) / F.lit(float(2**53))
+    draw = uniform_hash(F.lit(seed), docs[key], docs[text])
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     return joined.withColumn(
         name,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.shipping import column_function
-from tillroll.llm.texts import as_bytes
+from tillroll.llm.texts import as_bytes, uniform_hash
 
 #: Training reads at most so many trusted and so many unlabelled documents.
 POSITIVES = 10_000
@@ -119,7 +119,9 @@ def _sample(docs: DataFrame, ids: DataFrame, most: int, key: str, text: str) ->
     def measured(texts: pa.Array) -> pa.Array:
         return pa.array([measures(t.as_py() or b"") for t in texts], pa.list_(pa.float64()))
 
-    lowest = ids.orderBy(F.xxhash64("id"), "id").limit(most)
+    draw = uniform_hash(F.col("id"))
+    # Half as many again as needed pass on average, so the sort doesn't grow with the corpus.
+    lowest = ids.filter(draw * ids.count() < 1.5 * most).orderBy(draw, "id").limit(most)
     rows = docs.join(F.broadcast(lowest), docs[key] == lowest["id"], "left_semi")
     return np.array(sorted(row[0] for row in rows.select(measured(as_bytes(docs[text]))).collect()))
 

@@ -28,6 +28,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, CAPITALS, CAPITALS.lower())
 
 
+def uniform_hash(*columns: Column) -> Column:
+    """A number from 0 to 1 (excluded) that depends only on the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(2**53))
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not use yet, whatever the letter case."""
     taken = {c.lower() for c in df.columns}
