@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -90,6 +91,34 @@ def test_entropy_finds_random_strings_and_allows_known_ones():
         assert spans(allowed) == []
 
 
+LOWER, UPPER, DIGITS = string.ascii_lowercase, string.ascii_uppercase, string.digits
+ALPHABETS = {
+    "hex": DIGITS + "abcdef",
+    "lower": LOWER + DIGITS,
+    "upper": UPPER + DIGITS,
+    "base32": UPPER + "234567",
+    "mixed": LOWER + UPPER + DIGITS,
+    "base64": LOWER + UPPER + DIGITS + "+/",
+    "base64url": LOWER + UPPER + DIGITS + "-_",
+}
+
+
+@pytest.mark.parametrize("alphabet", ALPHABETS)
+@pytest.mark.parametrize("length, share", [(16, 0.9), (20, 0.95), (24, 0.96), (32, 0.97), (40, 0.97)])
+def test_entropy_finds_random_keys_of_every_class(alphabet, length, share):
+    # The keys are made up for the test.
+    rng = random.Random(length)
+    keys = ["".join(rng.choices(ALPHABETS[alphabet], k=length)) for _ in range(500)]
+    found = [any(a <= 4 and b >= 4 + length for a, _, b in secrets.find_secrets(f"see {key}.")) for key in keys]
+    assert sum(found) >= share * len(keys)
+
+
+def test_entropy_passes_over_words():
+    names = "internationalization Geschwindigkeitsbegrenzung getUserAccountById total_sales_by_month_2024 2024-01-15_12-30-45"
+    for text in (PROSE, PROSE.replace(" ", "-"), PROSE.replace(" ", ""), PROSE.title().replace(" ", ""), names):
+        assert spans(text) == []
+
+
 def test_secret_spans_of_odd_texts(spark):
     docs = documents(spark, ODD_TEXTS)
     assert all(r[0] == [] for r in docs.select(secrets.secret_spans(docs["text"])).collect())
