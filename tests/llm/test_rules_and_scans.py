@@ -113,6 +113,15 @@ def test_entropy_finds_random_keys_of_every_class(alphabet, length, share):
     assert sum(found) >= share * len(keys)
 
 
+def test_placeholders_excuse_only_the_part_they_stand_in():
+    # The key is made up for the test; the last one is from the manuals of AWS.
+    key = "q7Zp2LxV9tBn4KsW8yRf3HdM6cJg"
+    for text in ("home/example/keys/{}", "example-service-key={}", "{}_placeholder", "user-12345678-{}/example"):
+        assert spans(text.format(key)) == [("entropy", key)]
+    for text in (f"example{key}", f"keys/{key}Placeholder", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"):
+        assert spans(text) == []
+
+
 def test_entropy_passes_over_words():
     names = "internationalization Geschwindigkeitsbegrenzung getUserAccountById total_sales_by_month_2024 2024-01-15_12-30-45"
     for text in (PROSE, PROSE.replace(" ", "-"), PROSE.replace(" ", ""), PROSE.title().replace(" ", ""), names):

@@ -58,8 +58,8 @@ ALLOWED = (
     re.compile(r"[^-]+(-[^-]+){4}"),  # UUIDs
     re.compile(r"[A-Za-z][a-z]{3,}"),  # words
     re.compile(r"(?=.{12})[a-z]*([A-Z]+[a-z]{2,})+[A-Z]?"),  # joinedWords
+    re.compile(r"(?is).*(example|placeholder|abcdefgh|12345678).*"),
 )
-PLACEHOLDER = re.compile(r"(?i)example|placeholder|abcdefgh|12345678")
 #: The letter pairs that make up four fifths of English, French, German and Spanish words and of names in programs.
 PAIRS = """
 ac ad ai al am an ar as at au be bl ca ce ch ci co ct de di do ea ec ed ee ef ei el em en ep er es et eu ex fi fo
@@ -135,8 +135,6 @@ def whole(stretch: str, windows: list[tuple[int, int]]) -> list[tuple[int, int]]
 def random_spans(text: str) -> Iterator[tuple[int, int]]:
     """Spans that are random by their entropy, without allowed parts."""
     for candidate in CANDIDATE.finditer(text):
-        if PLACEHOLDER.search(candidate.group()):
-            continue
         for first, last in unknown_stretches(candidate.group()):
             if last - first < WINDOW:
                 continue
