@@ -28,6 +28,14 @@ def test_benchmark_hits(spark):
     assert all(h == ([], []) for h in hits[:4] + hits[7:10])
 
 
+def test_benchmark_rows_without_id_are_found(spark):
+    nameless = spark.createDataFrame([(None, PROSE), (2, "three short words")], "item_id long, text string")
+    docs = documents(spark, [f"{PROSE} three short words", PROSE, "clean"])
+    rows = decontamination.find_benchmark(docs, nameless).orderBy("doc_id").collect()
+    assert [(r.hits.ranges, r.hits["items"]) for r in rows] == [([[0, 24]], ["2"]), ([[0, 21]], []), ([], [])]
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, nameless).collect()] == [2]
+
+
 def test_benchmark_blocks_give_the_same_hits(spark, monkeypatch):
     docs = documents(spark, [PROSE + " three short words", "clean"])
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1)

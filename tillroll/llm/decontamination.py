@@ -37,11 +37,12 @@ class WindowIndex:
 
     Words are numbered; a word that no item has gets 0, which no window
     holds. An item shorter than a window is one window of its own length.
+    Items without a name are found like others, but not listed.
     """
 
-    def __init__(self, items: Iterable[tuple[str, bytes]]):
+    def __init__(self, items: Iterable[tuple[str | None, bytes]]):
         self.numbers: dict[bytes, int] = {}
-        self.windows: dict[int, dict[bytes, set[str]]] = {}
+        self.windows: dict[int, dict[bytes, set[str | None]]] = {}
         for item, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text)]
             width, words = min(WINDOW, len(words)), np.array(words, np.uint32)
@@ -64,7 +65,7 @@ class WindowIndex:
                     if of := windows.get(window.tobytes()):
                         starts_ends.append([start, start + width])
                         items |= of
-        return len(words), merged(starts_ends), items
+        return len(words), merged(starts_ends), items - {None}
 
 
 def merged(ranges: Iterable[list[int]]) -> list[list[int]]:
@@ -84,9 +85,9 @@ HITS_ARROW = pa.struct(
 )
 
 
-def blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str, bytes]]]:
+def blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, bytes]]]:
     """The benchmark's items in lists of about BLOCK_BYTES; at least one list."""
-    rows = benchmark.filter(benchmark[item].isNotNull() & benchmark[text].isNotNull())
+    rows = benchmark.filter(benchmark[text].isNotNull())
     block, size = [], 0
     for name, content in rows.select(rows[item].cast("string"), as_bytes(rows[text])).toLocalIterator():
         if block and size + len(content) > BLOCK_BYTES:
@@ -97,7 +98,7 @@ def blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[st
     yield block
 
 
-def _scan(text: Column, earlier: Column, block: list[tuple[str, bytes]]) -> Column:
+def _scan(text: Column, earlier: Column, block: list[tuple[str | None, bytes]]) -> Column:
     index = WindowIndex(block)
 
     @column_function(HITS)
@@ -121,9 +122,10 @@ def find_benchmark(
     A word is hit if it lies in an occurrence of WINDOW consecutive words of
     an item. Item ids come as sorted strings. The benchmark goes to the tasks
     in blocks of bounded size; most have one, and each further block is one
-    more pass over the documents. Null texts have no words; benchmark rows
-    without id or text are passed over, and rows of equal id are one item. If
-    ``docs`` has a column ``hits``, the struct gets underscores.
+    more pass over the documents. Null texts have no words. Benchmark rows
+    without text are passed over, those without id hit words but are not among
+    the items, and rows of equal id are one item. If ``docs`` has a column
+    ``hits``, the struct gets underscores.
     """
     name = free_name(docs, "hits")
     found = docs.withColumn(name, F.lit(None).cast(HITS))
