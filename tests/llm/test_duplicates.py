@@ -125,6 +125,22 @@ def test_line_index_is_reversible(spark):
     assert result(docs.filter("doc_id >= 5")) == kept_lines({i: t for i, t in enumerate(texts) if i >= 5})
 
 
+def test_filters_of_any_size_sort_out_lines(spark, monkeypatch):
+    texts = [f"Shared line of text\nown line number {i}\nline of pair {i // 2}" for i in range(300)]
+    docs = documents(spark, texts)
+    index = line_dedup.LineIndex()
+    index.insert(docs)
+    found = lambda: sorted((r.document, bytes(r.line)) for r in index.likely_shared(docs).collect())
+    sent = found()
+    assert 600 <= len(sent) < 620
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("4", "200", before):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        assert found() == sent
+    assert {r.doc_id: r.kept_.text for r in index.drop_lines(docs).collect()} == kept_lines(dict(enumerate(texts)))
+
+
 def test_cuckoo_filter_never_misses():
     hashes = np.random.default_rng(2).integers(0, 2**64, 20_000, np.uint64)
     held, others = hashes[:10_000], hashes[10_000:]

@@ -22,7 +22,7 @@ from tillroll.llm.texts import as_bytes, free_name, stored
 
 LEAST_CHARACTERS = 10
 SHARDS = 64
-#: Filters go to all tasks up to this total size; beyond it the exact join looks at every line.
+#: Filters go to all tasks up to this total size; beyond it the lines go to the filters of their shards.
 FILTER_BYTES = 64_000_000
 
 
@@ -146,6 +146,39 @@ def update_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield written()
 
 
+def found_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """References whose lines the filter of their shard finds. Rows come by shard, the filter first."""
+    shard, held = None, None
+    for batch in batches:
+        shards = batch["shard"].to_numpy()
+        cuts = np.flatnonzero(np.diff(shards, prepend=-1))
+        for start, end in zip(cuts, [*cuts[1:], len(shards)]):
+            rows = batch.slice(start, end - start)
+            if shards[start] != shard:
+                shard, held = shards[start], CuckooFilter(slots=rows["slots"][0].as_py())
+            rows = rows.filter(pc.is_valid(rows["line"])).select(["document", "line"])
+            if rows.num_rows:
+                hashes = np.frombuffer(b"".join(rows["line"].to_pylist()), np.uint64)[::2]
+                yield rows.filter(pa.array(held.contains(hashes)))
+
+
+def find_by_shard(references: DataFrame, filters: DataFrame) -> DataFrame:
+    """The references whose lines ``filters`` find, each tested where the filter of its shard is.
+
+    Several tasks share a shard, each with a copy of its filter and some of the
+    documents, so that a line that many documents hold is dealt to all of them.
+    """
+    spark = references.sparkSession
+    copies = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // SHARDS)
+    part = F.pmod(F.xxhash64("document"), F.lit(copies)).alias("part")
+    lines = references.select(shard_of(references["line"]).alias("shard"), part, "document", "line")
+    held = filters.crossJoin(spark.range(copies).select(F.col("id").alias("part")))
+    rows = held.unionByName(lines, allowMissingColumns=True).repartition("shard", "part")
+    ordered = rows.sortWithinPartitions("part", "shard", F.col("line").isNotNull())
+    kind = references.schema["document"].dataType.simpleString()
+    return map_batches(ordered, found_lines, f"document {kind}, line binary")
+
+
 class LineIndex:
     """Which documents hold which lines.
 
@@ -211,6 +244,14 @@ class LineIndex:
         ordered = by_shard.sortWithinPartitions("shard", "change")
         self.filters = stored(map_batches(ordered, update_filters, "shard bigint, slots binary"), "line-filters")
 
+    def likely_shared(self, docs: DataFrame) -> DataFrame:
+        """(document, line) of ``docs`` for the lines that the filters find: all shared ones and a few others."""
+        size = self.filters.agg(F.sum(F.octet_length("slots"))).first()[0]
+        if size > FILTER_BYTES:
+            return find_by_shard(line_references(docs, self.key, self.text), self.filters)
+        filters = {shard: CuckooFilter(slots=slots) for shard, slots in self.filters.collect()}
+        return line_references(docs, self.key, self.text, filters)
+
     def drop_lines(self, docs: DataFrame) -> DataFrame:
         """``docs`` with a struct column ``kept``: text, n_lines and n_dropped.
 
@@ -220,13 +261,9 @@ class LineIndex:
         Null texts stay null and have one line; documents without key stay
         whole. If ``docs`` has a column ``kept``, the struct gets underscores.
         """
-        size = self.filters.agg(F.sum(F.octet_length("slots"))).first()[0]
-        filters = None
-        if size <= FILTER_BYTES:
-            filters = {shard: CuckooFilter(slots=slots) for shard, slots in self.filters.collect()}
         name, document = free_name(docs, "kept"), free_name(docs, "document")
         repeated = (
-            line_references(docs, self.key, self.text, filters)
+            self.likely_shared(docs)
             .join(self.shared, "line")
             .filter("document > first")
             .groupBy("document")
