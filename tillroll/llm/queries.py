@@ -15,6 +15,7 @@ from tillroll.llm import (
     quality_classifier,
     quality_rules,
     secrets,
+    shingle_join,
     simhash,
     token_counts,
     url_filters,
@@ -142,3 +143,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("mix.size") * F.col("mix.copies")).alias("taken"),
         "mix.copies",
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of shingles of every document, and the group of documents with nearly the same ones."""
+    return shingle_join.similar_documents(raw_table(spark, sf_dir, "documents"))
