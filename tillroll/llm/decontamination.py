@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.shipping import column_function
-from tillroll.llm.texts import as_bytes, free_name
+from tillroll.llm.texts import as_bytes, free_name, stored
 
 WINDOW = 10
 #: Benchmark text is sent to the tasks in blocks of about this many bytes, one block at a time.
@@ -131,7 +131,7 @@ def find_benchmark(
     found = docs.withColumn(name, F.lit(None).cast(HITS))
     for number, block in enumerate(blocks(benchmark, item, item_text)):
         if number:
-            found = found.checkpoint()
+            found = stored(found, "benchmark-hits")
         found = found.withColumn(name, _scan(found[text], found[name], block))
     return found
 

@@ -84,7 +84,8 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document stems from benchmark items, and from which."""
-    found = decontamination.find_benchmark(raw_table(spark, sf_dir, "documents"), raw_table(spark, sf_dir, "benchmark"))
+    docs = raw_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark(docs, raw_table(spark, sf_dir, "benchmark"))
     n_hit = F.aggregate("hits.ranges", F.lit(0).cast("long"), lambda total, r: total + r[1] - r[0])
     return found.select(
         "doc_id",
@@ -103,7 +104,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines of every document earlier documents hold, and a digest of what stays."""
-    kept = line_dedup.drop_repeated_lines(raw_table(spark, sf_dir, "documents"))
+    kept = line_dedup.drop_repeated_lines(raw_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return kept.select(
         "doc_id", "kept.n_lines", "kept.n_dropped", sha256(F.coalesce("kept.text", F.lit(""))).alias("kept_sha256")
     )
@@ -134,7 +135,7 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
-    planned = mixing.plan_mix(raw_table(spark, sf_dir, "documents"))
+    planned = mixing.plan_mix(raw_table(spark, sf_dir, "documents").select("doc_id", "text", "source"))
     return planned.select(
         "doc_id",
         "mix.size",
