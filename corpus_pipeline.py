@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import decontamination, line_dedup, mixing, simhash
 from tillroll.llm.quality_classifier import quality_score
 from tillroll.llm.queries import LEAST_QUALITY, quality_model
-from tillroll.llm.texts import stored
+from tillroll.llm.texts import free_name, stored
 from tillroll.session import raw_table
 
 
@@ -24,8 +24,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that earlier ones hold."""
-    shortened = line_dedup.drop_repeated_lines(docs)
-    shortened = shortened.withColumns({"text": F.col("kept.text"), "n_chars": F.length("kept.text").cast("long")})
+    kept = free_name(docs, "kept")
+    text = F.col(kept)["text"]
+    shortened = line_dedup.drop_repeated_lines(docs).withColumns({"text": text, "n_chars": F.length(text).cast("long")})
     return shortened.select(docs.columns)
 
 

@@ -61,6 +61,8 @@ JOBS = {
     "fact_lookup": jobs.fact_lookup,
     "export_manifest": jobs.export_manifest,
     "full_refresh": jobs.full_refresh,
+    "customer_value_scores": jobs.customer_value_scores,
+    "resent_sales": jobs.resent_sales,
 }
 
 

@@ -51,20 +51,22 @@ def parse_decimal(c: str | Column, decimal_type: str = PRICE_TYPE) -> Column:
     return number_text(c).try_cast(decimal_type)
 
 
-def truncate_toward_zero(d: Column) -> Column:
-    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-
-
 def whole_part(number: Column) -> Column:
     """Plain-number text truncated toward zero, as text or NULL.
 
     The digits before the point are taken as they stand, so no fraction is
-    long enough to round them; only numbers with an exponent are computed.
+    long enough to round them. An exponent moves the point first; beyond 20
+    added zeros every number but 0 exceeds all integer types anyway.
     """
-    computed = truncate_toward_zero(number.try_cast(WIDE_NUMBER_TYPE)).cast("string")
-    digits = F.regexp_extract(number, r"^([+-]?)([0-9]*)", 2)
+    before, after = (F.regexp_extract(number, r"^[+-]?([0-9]*)\.?([0-9]*)", group) for group in (1, 2))
+    exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1)
+    far = F.when(exponent.startswith("-"), F.lit(-(10**9))).otherwise(F.lit(10**9))
+    moved = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("int"), far))
+    digits = F.concat(before, after)
+    places = F.greatest(F.lit(0), F.length(before) + F.least(moved, F.length(after) + 20))
+    whole = F.when(exponent == "", before).otherwise(F.rpad(digits, places.cast("int"), F.lit("0")))
     sign = F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    return F.when(number.rlike("[eE]"), computed).otherwise(F.concat(sign, F.when(digits == "", "0").otherwise(digits)))
+    return F.when(number.isNotNull(), F.concat(sign, F.when(whole == "", "0").otherwise(whole)))
 
 
 def parse_integer_truncated(c: str | Column, int_type: str) -> Column:

@@ -13,6 +13,7 @@ from tillroll.operators.positions import (
     with_positions,
 )
 from tillroll.operators.profile import null_counts, null_profile, to_long_profile
+from tillroll.operators.ranges import number_runs, running_total, split_by_order
 
 __all__ = [
     "DEFAULT_BATCH_SIZE",
@@ -26,9 +27,12 @@ __all__ = [
     "salted_join",
     "null_counts",
     "null_profile",
+    "number_runs",
     "number_within_batches",
     "raise_on_violations",
+    "running_total",
     "select_by_name",
+    "split_by_order",
     "table_violations",
     "to_long_profile",
     "with_batches",

@@ -6,10 +6,16 @@ put in windows, so busy customers and articles are a few rows by then.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import TOTAL_TYPE, exact_total, truncated_average
+from tillroll.functions.dates import year_month_key
+from tillroll.functions.numbers import TOTAL_TYPE, exact_total, price_amount, truncated_average
+from tillroll.operators.ranges import number_runs, running_total, split_by_order
+from tillroll.plans.fact import full_month_trim
+from tillroll.plans.staging import parse_transaction_lines
+from tillroll.schemas import LINE_NO, TRANSACTION_COLUMNS
+from tillroll.session import new_run_dir
 
 HIERARCHY = ("index_group_name", "product_group_name", "product_type_name")
 
@@ -139,3 +145,57 @@ def types_bought_together(fact: DataFrame, dim_articles: DataFrame) -> DataFrame
     lift = F.col("baskets_both").cast("double") * F.col("basket_count") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     counted = pairs.join(a, "type_a").join(b, "type_b").withColumn("basket_count", baskets.agg(F.count("*")).scalar())
     return counted.select("type_a", "type_b", "baskets_a", "baskets_b", "baskets_both", "basket_count", lift.alias("lift"))
+
+
+SCORES = 5
+
+
+def customer_value_scores(fact: DataFrame, last_day: Column) -> DataFrame:
+    """Customers scored 1 (worst) to 5 on days since their latest purchase, purchase days and total amount.
+
+    The score is 1 + the whole part of 5 x the share of all customers whose
+    value is worse, so equal values score alike. Ranks come from counts per
+    distinct value; only the lowest value of every score is sent back to the
+    customers.
+    """
+    daily = fact.groupBy("customer_id", "transaction_date").agg(F.sum("price_amount").alias("amount"))
+    path = new_run_dir(fact.sparkSession, "customer-values")
+    daily.groupBy("customer_id").agg(
+        F.date_diff(last_day, F.max("transaction_date")).alias("recency_days"),
+        F.count("*").alias("purchase_days"),
+        exact_total("amount").alias("total_sales_amount"),
+    ).write.parquet(path)
+    customers = fact.sparkSession.read.parquet(path)
+    measures = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("purchase_days"),
+        "amount_score": F.col("total_sales_amount"),
+    }
+    values = F.array(*(F.struct(F.lit(i).alias("measure"), m.cast(TOTAL_TYPE).alias("value")) for i, m in enumerate(measures.values())))
+    counts = customers.select(F.inline(values)).groupBy("measure", "value").agg(F.count("*").alias("holders"))
+    up_to = running_total(split_by_order(counts, "measure", "value"), ["measure", "value"], F.col("holders"), "up_to")
+    total = F.lit(customers.count())
+    worse = F.col("up_to") - F.col("holders") - F.col("measure") * total  # earlier measures count every customer once
+    scored = up_to.withColumn("worse", worse).withColumn("total", total).withColumn("score", F.expr(f"1 + {SCORES} * worse div total"))
+    lowest = scored.groupBy("measure", "score").agg(F.min("value").alias("value")).collect()  # a row per measure and score
+    score = lambda i, m: F.greatest(F.lit(1), *(F.when(m >= F.lit(r["value"]), F.lit(r["score"])) for r in lowest if r["measure"] == i), F.lit(1))
+    return customers.withColumns({name: score(i, m).cast("int") for i, (name, m) in enumerate(measures.items())})
+
+
+def resent_sales(raw: DataFrame) -> DataFrame:
+    """Per month, fact lines and amount, and how much of it was sent before in an earlier block of the same file.
+
+    A block is a run of neighbouring raw lines of one source file. Lines that
+    repeat within a block are units of one purchase. Raw texts are compared.
+    """
+    lines = number_runs(raw.select(LINE_NO, *TRANSACTION_COLUMNS, "source_file"), LINE_NO, "source_file", "block")
+    same = Window.partitionBy("source_file", *TRANSACTION_COLUMNS)
+    marked = lines.withColumn("resent", F.col("block") > F.min("block").over(same))
+    kept = parse_transaction_lines(marked, carry=("resent",)).filter("kept").select("t_dat", "price", "resent")
+    amounts = full_month_trim(kept).select(year_month_key(F.col("t_dat")).alias("transaction_ym"), price_amount("price").alias("amount"), "resent")
+    return amounts.groupBy("transaction_ym").agg(
+        F.count("*").alias("transaction_count"),
+        exact_total("amount").alias("total_sales_amount"),
+        F.count_if("resent").alias("resent_count"),
+        F.coalesce(F.sum(F.when(F.col("resent"), F.col("amount"))), F.lit(0)).cast(TOTAL_TYPE).alias("resent_amount"),
+    )

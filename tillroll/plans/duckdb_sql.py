@@ -570,4 +570,29 @@ FROM names n CROSS JOIN fm LEFT JOIN ms ON ms.mart_name = n.mart_name AND ms.tra
         )
     )
     + _run_summary(),
+    "customer_value_scores": _with(_LINES)
+    + """, values_ AS (
+  SELECT customer_id, CAST((SELECT keep_end_date FROM bounds) - max(transaction_date) AS INTEGER) AS recency_days,
+    count(DISTINCT transaction_date) AS purchase_days, CAST(sum(price_amount) AS DECIMAL(38,2)) AS total_sales_amount
+  FROM fact GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY purchase_days) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY total_sales_amount) - 1) // count(*) OVER () AS INTEGER) AS amount_score
+FROM values_""",
+    "resent_sales": f"""WITH numbered AS (
+  SELECT *, row_number() OVER (ORDER BY line_no) - row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS block
+  FROM transactions_train),
+marked AS (
+  SELECT {day('t_dat')} AS d, {norm('customer_id')} AS c, {norm('article_id')} AS a, {price('price')} AS p,
+    block > min(block) OVER (PARTITION BY source_file, t_dat, customer_id, article_id, price, sales_channel_id) AS resent
+  FROM numbered),
+kept AS (SELECT * FROM marked WHERE d IS NOT NULL AND c IS NOT NULL AND a IS NOT NULL AND p IS NOT NULL),
+amounts AS (
+  SELECT strftime(d, '%Y-%m') AS transaction_ym, resent,
+    CAST(CAST(p AS DECIMAL(18,6)) * 1000 AS DECIMAL(18,2)) AS amount
+  FROM kept WHERE date_trunc('month', d) > (SELECT date_trunc('month', min(d)) FROM kept)
+    AND date_trunc('month', d) < (SELECT date_trunc('month', max(d)) FROM kept))
+SELECT transaction_ym, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(38,2)) AS total_sales_amount,
+  count(*) FILTER (resent) AS resent_count, CAST(coalesce(sum(amount) FILTER (resent), 0) AS DECIMAL(38,2)) AS resent_amount
+FROM amounts GROUP BY transaction_ym""",
 }

@@ -29,7 +29,7 @@ from tillroll.operators.conform import select_by_name
 from tillroll.operators.constraints import raise_on_violations
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.positions import DEFAULT_BATCH_SIZE, drop_internal, number_within_batches, with_batches
-from tillroll.plans import analytics, dimensions, marts, quality, refresh, staging
+from tillroll.plans import analytics, dimensions, marts, quality, recommend, refresh, staging
 from tillroll.plans.fact import date_bounds as _date_bounds
 from tillroll.plans.fact import fact_transactions as _fact
 from tillroll.plans.fact import full_month_trim as _trim
@@ -449,6 +449,33 @@ def types_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.types_bought_together(_fact_df(spark, raw_dir), dimensions.dim_articles(_stg_articles(spark, raw_dir)))
 
 
+def customer_value_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they bought."""
+    end = _date_bounds(_clean_lines(spark, raw_dir)).select("keep_end_date").scalar()
+    return analytics.customer_value_scores(_fact_df(spark, raw_dir), end)
+
+
+def resent_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per month, fact lines and amount that count twice because their file was delivered again."""
+    return analytics.resent_sales(raw_table(spark, raw_dir, "transactions_train"))
+
+
+def recommend_articles(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Ten articles for every customer (stored), tested on what they bought after the fact's last month.
+
+    The table ``recommendation_report`` tells which share of later buyers
+    bought a recommended article, and which share the best-sellers reach.
+    """
+    wh = _wh(spark, warehouse)
+    fact = wh.publish("recommendation_history", _fact_df(spark, raw_dir).select(*recommend.HISTORY))
+    lines = _clean_lines(spark, raw_dir, "transactions_train", "transactions_delta")
+    end = _date_bounds(_clean_lines(spark, raw_dir)).select("keep_end_date").scalar()
+    recommended = wh.publish("recommended_articles", recommend.recommend_articles(fact))
+    later = lines.filter(F.col("t_dat") > end).select("customer_id", "article_id").distinct()
+    wh.write("recommendation_report", recommend.share_reached(recommended, fact, later))
+    return recommended
+
+
 # --- QA and checks ----------------------------------------------------------------
 
 

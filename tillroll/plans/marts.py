@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import exact_total, truncated_average
-from tillroll.operators.joins import salted_join
 
 ARTICLE_ATTRIBUTES = ("prod_name", "product_group_name", "product_type_name", "colour_group_name")
 CUSTOMER_ATTRIBUTES = ("age", "club_member_status", "fashion_news_frequency")
@@ -111,7 +110,7 @@ def join_articles(fact: DataFrame, dim_articles: DataFrame) -> DataFrame:
     """Every fact line with its article attributes; unknown articles keep NULLs."""
     attrs = dim_articles.select("article_id", *ARTICLE_ATTRIBUTES)
     lines = fact.select("transaction_ym", "customer_id", "article_id", "price_amount")
-    return salted_join(lines, attrs, "article_id", "left").select(
+    return lines.join(attrs, "article_id", "left").select(
         "transaction_ym", "customer_id", "article_id", "price_amount", *ARTICLE_ATTRIBUTES
     )
 
@@ -120,7 +119,7 @@ def join_customers(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Every fact line with its customer attributes; unknown customers keep NULLs."""
     attrs = dim_customers.select("customer_id", *CUSTOMER_ATTRIBUTES, "clean_age")
     lines = fact.select("transaction_ym", "customer_id", "article_id", "price_amount")
-    return salted_join(lines, attrs, "customer_id", "left").select(
+    return lines.join(attrs, "customer_id", "left").select(
         "transaction_ym", "customer_id", "article_id", "price_amount", *CUSTOMER_ATTRIBUTES, "clean_age"
     )
 
