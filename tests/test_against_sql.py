@@ -63,6 +63,7 @@ JOBS = {
     "full_refresh": jobs.full_refresh,
     "customer_value_scores": jobs.customer_value_scores,
     "resent_sales": jobs.resent_sales,
+    "last_known_price": jobs.last_known_price,
 }
 
 

@@ -595,4 +595,19 @@ amounts AS (
 SELECT transaction_ym, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(38,2)) AS total_sales_amount,
   count(*) FILTER (resent) AS resent_count, CAST(coalesce(sum(amount) FILTER (resent), 0) AS DECIMAL(38,2)) AS resent_amount
 FROM amounts GROUP BY transaction_ym""",
+    "last_known_price": "WITH "
+    + ", ".join(
+        f"""{name} AS (SELECT line_no, d AS t_dat, {zero_pad('a')} AS article_id,
+    CAST(CAST(p AS DECIMAL(18,6)) * 1000 AS DECIMAL(18,2)) AS price_amount
+  FROM (SELECT CAST(line_no AS BIGINT) AS line_no, {day('t_dat')} AS d, {norm('customer_id')} AS c, {norm('article_id')} AS a,
+    {price('price')} AS p FROM {table})
+  WHERE d IS NOT NULL AND c IS NOT NULL AND a IS NOT NULL AND p IS NOT NULL)"""
+        for name, table in (("history", "transactions_train"), ("delivered", "transactions_delta"))
+    )
+    + """, counted AS (SELECT article_id, t_dat, price_amount, count(*) AS n FROM history GROUP BY ALL),
+daily AS (SELECT article_id, t_dat, price_amount FROM counted
+  QUALIFY row_number() OVER (PARTITION BY article_id, t_dat ORDER BY n DESC, price_amount DESC) = 1)
+SELECT l.line_no, l.article_id, l.t_dat, l.price_amount, p.t_dat AS known_date, p.price_amount AS known_amount,
+  CAST(l.price_amount - p.price_amount AS DECIMAL(18,2)) AS price_change
+FROM delivered l ASOF LEFT JOIN daily p ON l.article_id = p.article_id AND l.t_dat >= p.t_dat""",
 }

@@ -29,7 +29,7 @@ from tillroll.operators.conform import select_by_name
 from tillroll.operators.constraints import raise_on_violations
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.positions import DEFAULT_BATCH_SIZE, drop_internal, number_within_batches, with_batches
-from tillroll.plans import analytics, dimensions, marts, quality, recommend, refresh, staging
+from tillroll.plans import analytics, dimensions, marts, prices, quality, recommend, refresh, staging
 from tillroll.plans.fact import date_bounds as _date_bounds
 from tillroll.plans.fact import fact_transactions as _fact
 from tillroll.plans.fact import full_month_trim as _trim
@@ -476,6 +476,18 @@ def recommend_articles(spark: SparkSession, raw_dir: str, warehouse: Warehouse |
     return recommended
 
 
+def last_known_price(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every newly delivered line with the price last charged for its article in the history."""
+    delivered = staging.parse_transaction_lines(raw_table(spark, raw_dir, "transactions_delta")).filter("kept")
+    return prices.last_known_price(delivered.withColumn("article_id", zero_pad_id("article_id")), _clean_lines(spark, raw_dir))
+
+
+def price_quantiles(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Spread of prices per product type and period, from monthly summaries stored as ``price_summaries``."""
+    found = prices.price_summaries(_fact_df(spark, raw_dir), dimensions.dim_articles(_stg_articles(spark, raw_dir)))
+    return prices.price_quantiles(_wh(spark, warehouse).publish("price_summaries", found))
+
+
 # --- QA and checks ----------------------------------------------------------------
 
 
