@@ -29,7 +29,7 @@ from tillroll.operators.conform import select_by_name
 from tillroll.operators.constraints import raise_on_violations
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.positions import DEFAULT_BATCH_SIZE, drop_internal, number_within_batches, with_batches
-from tillroll.plans import analytics, dimensions, marts, prices, quality, recommend, refresh, staging
+from tillroll.plans import analytics, dimensions, marts, monthly, prices, quality, recommend, refresh, staging
 from tillroll.plans.fact import date_bounds as _date_bounds
 from tillroll.plans.fact import fact_transactions as _fact
 from tillroll.plans.fact import full_month_trim as _trim
@@ -636,6 +636,15 @@ def publish_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.publish_delivery(spark, raw_dir, raw_table(spark, raw_dir, "transactions_delta"), wh)
 
 
+def update_changed_months(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the history month by month, then add the new delivery and rewrite only the months it changes."""
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'months')}/warehouse")
+    dim_articles(spark, raw_dir, wh)
+    dim_customers(spark, raw_dir, wh)
+    history, delivery = (raw_table(spark, raw_dir, f"transactions_{part}") for part in ("train", "delta"))
+    return monthly.update_changed_months(history, delivery, wh)
+
+
 def fact_lookup(
     spark: SparkSession,
     raw_dir: str,

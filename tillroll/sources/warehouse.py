@@ -15,7 +15,8 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.conform import conform_to
@@ -155,6 +156,28 @@ class Warehouse:
         self.write(name, df, **kwargs)
         return self.read(name)
 
+    def parts(self, name: str) -> dict[str, str]:
+        """Folders of the parts of a table that is stored in parts, by part."""
+        current = self._manifest()[1] | (self._pending or {})
+        return {key.removeprefix(f"{name}/"): path for key, path in current.items() if key.startswith(f"{name}/")}
+
+    def write_parts(self, name: str, df: DataFrame, part: Column) -> None:
+        """Add or replace the parts of table ``name`` that ``df`` has rows of; other parts keep their files."""
+        path, column = self.new_path(name), "_stored_part"
+        rows = conform_to(df, TABLE_SCHEMAS[name]).withColumn(column, part)
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        hadoop_path, files, _ = self._files()
+        folders = [f.getPath().getName() for f in files.listStatus(hadoop_path(path)) if f.isDirectory()]
+        with self.together():
+            self._pending |= {f"{name}/{folder.split('=', 1)[1]}": f"{path}/{folder}" for folder in folders}
+
+    def read_parts(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """Table ``name`` from its stored parts, or from some of them."""
+        stored = self.parts(name)
+        paths = [path for part, path in stored.items() if parts is None or part in parts]
+        schema = TABLE_SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def write_fact(self, fact: DataFrame) -> None:
         """Store the fact partitioned by month, sorted, with id Bloom filters."""
         options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in FACT_BLOOM_FILTER_COLUMNS}
