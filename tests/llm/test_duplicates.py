@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from tests.llm.rows import ODD_TEXTS, PROSE, documents
 from tillroll.llm import decontamination, line_dedup, simhash
@@ -125,19 +126,21 @@ def test_line_index_is_reversible(spark):
     assert result(docs.filter("doc_id >= 5")) == kept_lines({i: t for i, t in enumerate(texts) if i >= 5})
 
 
-def test_filters_of_any_size_sort_out_lines(spark, monkeypatch):
+@pytest.mark.parametrize("lines_per_shard", [500_000, 100, 7])
+def test_any_number_of_shards_sorts_out_lines(spark, monkeypatch, lines_per_shard):
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", lines_per_shard)
     texts = [f"Shared line of text\nown line number {i}\nline of pair {i // 2}" for i in range(300)]
     docs = documents(spark, texts)
     index = line_dedup.LineIndex()
-    index.insert(docs)
-    found = lambda: sorted((r.document, bytes(r.line)) for r in index.likely_shared(docs).collect())
-    sent = found()
-    assert 600 <= len(sent) < 620
-    monkeypatch.setattr(line_dedup, "FILTER_BYTES", 0)
+    index.insert(docs.filter("doc_id < 100"))
+    index.insert(docs.filter("doc_id >= 100"))
+    assert index.shards >= 151 // lines_per_shard + 1
+    references = index.references.select("document", "line")
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    for partitions in ("4", "200", before):
+    for partitions in ("1", "200", before):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        assert found() == sent
+        found = line_dedup.likely_shared(references, index.filters, index.shards)
+        assert 600 <= found.distinct().count() == found.count() < 620
     assert {r.doc_id: r.kept_.text for r in index.drop_lines(docs).collect()} == kept_lines(dict(enumerate(texts)))
 
 

@@ -21,9 +21,8 @@ from tillroll.llm.shipping import column_function, map_batches
 from tillroll.llm.texts import as_bytes, free_name, stored
 
 LEAST_CHARACTERS = 10
-SHARDS = 64
-#: Filters go to all tasks up to this total size; beyond it the lines go to the filters of their shards.
-FILTER_BYTES = 64_000_000
+#: Shared lines a filter is made for; their number gives the number of shards.
+LINES_PER_SHARD = 500_000
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -91,34 +90,17 @@ class CuckooFilter:
             self.slots[at, (self.slots[at] == mark).argmax()] = 0
 
 
-def shared_mask(keys: list[bytes], filters: dict[int, CuckooFilter]) -> np.ndarray:
-    """Which keys the filter of their shard finds."""
-    words = np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
-    shards = (words[:, 1] >> np.uint64(56)) % np.uint64(SHARDS)
-    found = np.zeros(len(keys), bool)
-    for shard in np.unique(shards):
-        own = shards == shard
-        found[own] = filters[int(shard)].contains(words[own, 0])
-    return found
+def shard_of(line: Column, shards: int) -> Column:
+    """A line's shard, from the last four bytes of its hash."""
+    return F.conv(F.hex(F.substring(line, 13, 4)), 16, 10).cast("bigint") % shards
 
 
-def shard_of(line: Column) -> Column:
-    """A line's shard: its hash's last byte modulo SHARDS."""
-    return F.conv(F.hex(F.substring(line, 16, 1)), 16, 10).cast("bigint") % SHARDS
-
-
-def line_references(docs: DataFrame, key: str, text: str, filters: dict[int, CuckooFilter] | None = None) -> DataFrame:
-    """(document, line) once for each document and line that counts; only lines that ``filters`` find, if given.
-
-    Documents without key hold no lines.
-    """
+def line_references(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(document, line) once for each document and line that counts. Documents without key hold no lines."""
 
     @column_function("array<binary>")
     def keys(texts: pa.Array) -> pa.Array:
         held = [list({line_key(line) for line in (t.as_py() or b"").split(b"\n")} - {None}) for t in texts]
-        if filters is not None:
-            mask = iter(shared_mask([line for lines in held for line in lines], filters).tolist())
-            held = [[line for line in lines if next(mask)] for lines in held]
         return pa.array(held, pa.list_(pa.binary()))
 
     known = docs.filter(docs[key].isNotNull())
@@ -162,19 +144,23 @@ def found_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield rows.filter(pa.array(held.contains(hashes)))
 
 
-def find_by_shard(references: DataFrame, filters: DataFrame) -> DataFrame:
-    """The references whose lines ``filters`` find, each tested where the filter of its shard is.
+def likely_shared(references: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
+    """The stored ``references`` whose lines ``filters`` find: all shared ones and a few others.
 
-    Several tasks share a shard, each with a copy of its filter and some of the
-    documents, so that a line that many documents hold is dealt to all of them.
+    Each is tested where the filter of its shard is. A shard with many
+    references is dealt by document to as many tasks as its share of all
+    references asks for, each with a copy of the filter; so a line that most
+    documents hold is spread as well.
     """
-    spark = references.sparkSession
-    copies = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // SHARDS)
-    part = F.pmod(F.xxhash64("document"), F.lit(copies)).alias("part")
-    lines = references.select(shard_of(references["line"]).alias("shard"), part, "document", "line")
-    held = filters.crossJoin(spark.range(copies).select(F.col("id").alias("part")))
+    tasks = int(references.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = references.select(shard_of(references["line"], shards).alias("shard"), "document", "line")
+    parts = F.ceil(F.count("*") * tasks / F.lit(max(1, references.count())))
+    parts = stored(lines.groupBy("shard").agg(parts.alias("parts")), "shard-parts")
+    part = F.pmod(F.xxhash64("document"), "parts").alias("part")
+    held = filters.join(parts, "shard").select("shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "slots")
+    lines = lines.join(parts, "shard").select("shard", part, "document", "line")
     rows = held.unionByName(lines, allowMissingColumns=True).repartition("shard", "part")
-    ordered = rows.sortWithinPartitions("part", "shard", F.col("line").isNotNull())
+    ordered = rows.sortWithinPartitions("shard", "part", F.col("line").isNotNull())
     kind = references.schema["document"].dataType.simpleString()
     return map_batches(ordered, found_lines, f"document {kind}, line binary")
 
@@ -185,8 +171,9 @@ class LineIndex:
     ``references`` logs line, document and change (1 or -1). ``shared`` has
     the lines of two or more documents: line, holders (how many) and first
     (the smallest document). ``filters`` has a cuckoo filter of the shared
-    lines per shard. All three are written to shared storage on every change.
-    Rows of equal key count as one document.
+    lines per shard; when they outgrow their ``shards``, all are filled anew.
+    All three are written to shared storage on every change. Rows of equal key
+    count as one document.
     """
 
     def __init__(self, key: str = "doc_id", text: str = "text"):
@@ -194,6 +181,7 @@ class LineIndex:
         self.references: DataFrame | None = None
         self.shared: DataFrame | None = None
         self.filters: DataFrame | None = None
+        self.shards = 0
 
     def insert(self, docs: DataFrame) -> None:
         """Add documents that the index doesn't hold yet."""
@@ -227,10 +215,13 @@ class LineIndex:
 
     def _update_filters(self, came: DataFrame, went: DataFrame) -> None:
         """Insert and delete lines; a filter that is new or would get too full is filled from the exact table."""
-        lines = lambda df, change: df.select(shard_of(df["line"]).alias("shard"), "line", F.lit(change).alias("change"))
-        filters = self.filters
-        if filters is None:
-            filters = self.shared.sparkSession.range(SHARDS).select(F.col("id").alias("shard"), F.lit(None).cast("binary").alias("slots"))
+        lines = lambda df, change: df.select(shard_of(df["line"], shards).alias("shard"), "line", F.lit(change).alias("change"))
+        filters, needed = self.filters, self.shared.count() // LINES_PER_SHARD + 1
+        if needed > self.shards:
+            self.shards = needed if filters is None else 2 * needed
+            numbers = self.shared.sparkSession.range(self.shards)
+            filters = numbers.select(F.col("id").alias("shard"), F.lit(None).cast("binary").alias("slots"))
+        shards = self.shards
         sizes = lines(self.shared, 1).groupBy("shard").agg(F.count("*").alias("size"))
         fits = F.octet_length("slots") / 2 * 0.9 >= F.coalesce("size", F.lit(0))
         old = filters.join(sizes, "shard", "left").select(
@@ -244,15 +235,7 @@ class LineIndex:
         ordered = by_shard.sortWithinPartitions("shard", "change")
         self.filters = stored(map_batches(ordered, update_filters, "shard bigint, slots binary"), "line-filters")
 
-    def likely_shared(self, docs: DataFrame) -> DataFrame:
-        """(document, line) of ``docs`` for the lines that the filters find: all shared ones and a few others."""
-        size = self.filters.agg(F.sum(F.octet_length("slots"))).first()[0]
-        if size > FILTER_BYTES:
-            return find_by_shard(line_references(docs, self.key, self.text), self.filters)
-        filters = {shard: CuckooFilter(slots=slots) for shard, slots in self.filters.collect()}
-        return line_references(docs, self.key, self.text, filters)
-
-    def drop_lines(self, docs: DataFrame) -> DataFrame:
+    def drop_lines(self, docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
         """``docs`` with a struct column ``kept``: text, n_lines and n_dropped.
 
         ``docs`` are documents of the index. A line that several of them hold
@@ -260,10 +243,14 @@ class LineIndex:
         occurs. Lines of under LEAST_CHARACTERS characters stay everywhere.
         Null texts stay null and have one line; documents without key stay
         whole. If ``docs`` has a column ``kept``, the struct gets underscores.
+        ``references`` are the stored (document, line) rows of ``docs``, where
+        the caller has them; otherwise the texts are read for them.
         """
         name, document = free_name(docs, "kept"), free_name(docs, "document")
+        if references is None:
+            references = stored(line_references(docs, self.key, self.text), "line-references")
         repeated = (
-            self.likely_shared(docs)
+            likely_shared(references, self.filters, self.shards)
             .join(self.shared, "line")
             .filter("document > first")
             .groupBy("document")
@@ -303,4 +290,4 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """``docs`` with the struct column ``kept`` of LineIndex.drop_lines, over an index of just these documents."""
     index = LineIndex(key, text)
     index.insert(docs)
-    return index.drop_lines(docs)
+    return index.drop_lines(docs, index.references)
