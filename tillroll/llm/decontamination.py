@@ -8,7 +8,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.shipping import column_function
@@ -32,8 +32,62 @@ def normal_words(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
+def window_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every window of ``width`` word numbers."""
+    hashes = np.zeros(len(numbers) - width + 1, np.uint64)
+    for i in range(width):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + numbers[i : i + len(hashes)]
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+class Windows:
+    """The windows of one width, sorted by hash, each with its place in the items' words and the items that hold it.
+
+    ``numbers`` are the word numbers of all items in a row, ``starts`` the
+    places where windows start and ``owners`` the items these belong to.
+    """
+
+    def __init__(self, numbers: np.ndarray, width: int, starts: np.ndarray, owners: np.ndarray):
+        hashes = window_hashes(numbers, width)[starts]
+        order = np.argsort(hashes, kind="stable")
+        hashes, starts = hashes[order], starts[order]
+        new = np.ones(len(order), bool)
+        for i in range(0, len(order) - 1, PIECE):
+            here, there = starts[i : i + PIECE + 1][:-1], starts[i + 1 : i + PIECE + 1]
+            new[i + 1 : i + 1 + len(there)] = self._differ(numbers, width, here[: len(there)], numbers, there)
+        self.width, self.numbers = width, numbers
+        self.hashes, self.places, self.owners = hashes[new], starts[new].astype(np.uint32), owners[order].astype(np.uint32)
+        self.bounds = np.append(np.flatnonzero(new), len(order)).astype(np.uint32)
+        _, equal = np.unique(self.hashes, return_counts=True)
+        self.most_equal = int(equal.max(initial=0))
+
+    @staticmethod
+    def _differ(some: np.ndarray, width: int, at: np.ndarray, others: np.ndarray, there: np.ndarray) -> np.ndarray:
+        differ = np.zeros(len(at), bool)
+        for i in range(width):
+            differ |= some[at + i] != others[there + i]
+        return differ
+
+    def find(self, numbers: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of a document's windows are here, and the entries they equal word for word."""
+        first = np.searchsorted(self.hashes, hashes)
+        found, entries = [], []
+        for step in range(self.most_equal):  # different windows of equal hash lie side by side
+            entry = np.minimum(first + step, len(self.hashes) - 1)
+            likely = np.flatnonzero(self.hashes[entry] == hashes)
+            places = self.places[entry[likely]].astype(np.int64)
+            same = likely[~self._differ(numbers, self.width, starts[likely], self.numbers, places)]
+            found.append(starts[same])
+            entries.append(entry[same])
+        return np.concatenate(found), np.unique(np.concatenate(entries))
+
+    def items_of(self, entries: np.ndarray) -> set[int]:
+        return {int(owner) for e in entries for owner in np.unique(self.owners[self.bounds[e] : self.bounds[e + 1]])}
+
+
 class WindowIndex:
-    """Hash set of the word windows of some benchmark items.
+    """Hash set of the word windows of some benchmark items, in sorted arrays.
 
     Words are numbered; a word that no item has gets 0, which no window
     holds. An item shorter than a window is one window of its own length.
@@ -41,31 +95,38 @@ class WindowIndex:
     """
 
     def __init__(self, items: Iterable[tuple[str | None, bytes]]):
-        self.numbers: dict[bytes, int] = {}
-        self.windows: dict[int, dict[bytes, set[str | None]]] = {}
-        for item, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text)]
-            width, words = min(WINDOW, len(words)), np.array(words, np.uint32)
-            for start in range(len(words) - width + 1 if width else 0):
-                key = words[start : start + width].tobytes()
-                self.windows.setdefault(width, {}).setdefault(key, set()).add(item)
+        self.words: dict[bytes, int] = {}
+        self.names: list[str | None] = []
+        texts = [np.zeros(0, np.uint32)]
+        for name, text in items:
+            self.names.append(name)
+            texts.append(np.array([self.words.setdefault(w, len(self.words) + 1) for w in normal_words(text)], np.uint32))
+        numbers, sizes = np.concatenate(texts), np.array([len(t) for t in texts[1:]], np.int64)
+        widths, begins = np.minimum(sizes, WINDOW), np.cumsum(sizes) - sizes
+        self.windows = []
+        for width in np.unique(widths[widths > 0]).tolist():
+            items_here = np.flatnonzero(widths == width)
+            counts = sizes[items_here] - width + 1
+            owners = np.repeat(items_here, counts)
+            within = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
+            self.windows.append(Windows(numbers, width, begins[owners] + within, owners))
 
     def hits(self, text: bytes) -> tuple[int, list[list[int]], set[str]]:
         """Number of words, ranges of words that windows cover (end exclusive, merged), and the items they are of."""
         words = normal_words(text)
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint32, len(words))
-        starts_ends, items = [], set()
+        numbers = np.fromiter(map(self.words.get, words, repeat(0)), np.uint32, len(words))
         unknown = np.concatenate([[0], np.cumsum(numbers == 0)])
-        for width, windows in self.windows.items():
+        starts_ends, items = [], set()
+        for windows in self.windows:
+            width = windows.width
             possible = np.flatnonzero(unknown[width:] == unknown[:-width]) if len(words) >= width else []
             for piece in range(0, len(possible), PIECE):
                 starts = possible[piece : piece + PIECE]
-                found = numbers[starts[:, None] + np.arange(width)]
-                for start, window in zip(starts.tolist(), found):
-                    if of := windows.get(window.tobytes()):
-                        starts_ends.append([start, start + width])
-                        items |= of
-        return len(words), merged(starts_ends), items - {None}
+                hashes = window_hashes(numbers[starts[0] : starts[-1] + width], width)[starts - starts[0]]
+                found, entries = windows.find(numbers, starts, hashes)
+                starts_ends += [[start, start + width] for start in found.tolist()]
+                items |= windows.items_of(entries)
+        return len(words), merged(starts_ends), {self.names[i] for i in items} - {None}
 
 
 def merged(ranges: Iterable[list[int]]) -> list[list[int]]:
@@ -99,13 +160,14 @@ def blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[st
 
 
 def _scan(text: Column, earlier: Column, block: list[tuple[str | None, bytes]]) -> Column:
-    index = WindowIndex(block)
+    # A broadcast variable is loaded once per Python worker, a function's own data for every task.
+    index = SparkSession.active().sparkContext.broadcast(WindowIndex(block))
 
     @column_function(HITS)
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         found = []
         for text, before in zip(texts, earlier.to_pylist()):
-            n_words, ranges, items = index.hits(text.as_py() or b"")
+            n_words, ranges, items = index.value.hits(text.as_py() or b"")
             if before:
                 ranges, items = merged(ranges + before["ranges"]), items.union(before["items"])
             found.append({"n_words": n_words, "ranges": ranges, "items": sorted(items)})
