@@ -158,3 +158,12 @@ def test_urls(spark):
     rows = url_filters.judge_urls(pages, RULES).collect()
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == {i: expected[u] for i, u in enumerate(urls)}
     assert url_filters.judge_urls(pages.limit(0), RULES).count() == 0
+
+def test_many_url_rules(spark):
+    rules = [url_filters.host_rule("block", f"site{i}.net") for i in range(100_000)]
+    urls = ["http://site7.net/a", "http://www.site99999.net/", "http://site100000.net/", "http://mysite7.net/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_filters.judge_urls(pages, rules)
+    assert len(judged._jdf.queryExecution().toString()) < 100_000
+    assert [r.verdict for r in judged.orderBy("page_id").collect()] == ["block", "block", "allow", "allow", "allow"]
+    assert {r.verdict for r in url_filters.judge_urls(pages, []).collect()} == {"allow"}

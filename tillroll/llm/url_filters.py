@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import lower_ascii, stored
@@ -50,23 +51,17 @@ def _address(url: Column) -> tuple[Column, Column]:
     return lower_ascii(part(1)), part(2)
 
 
-def _rule_table(df: DataFrame, rules: list[UrlRule]) -> DataFrame:
-    rows = [
-        F.struct(
-            F.lit(i).alias("rule_no"),
-            F.lit(r.verdict).alias("verdict"),
-            F.lit(r.pattern).alias("pattern"),
-            F.lit(r.address).cast("string").alias("rule"),
-            F.array(*map(F.lit, r.tokens or ("",))).alias("tokens"),
-        )
-        for i, r in enumerate(rules)
-    ]
-    return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
+def rule_table(spark: SparkSession, rules: list[UrlRule]) -> DataFrame:
+    """The rules as a stored table, so that plans don't grow with them."""
+    fields = "verdict:string,pattern:string,tokens:array<string>,address:string"
+    parsed = F.from_json(F.lit(json.dumps([asdict(r) for r in rules])), f"array<struct<{fields}>>")
+    return stored(spark.range(1).select(F.inline(parsed)), "url-rules")
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], key: str = "page_id", url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule] | DataFrame, key: str = "page_id", url: str = "url") -> DataFrame:
     """Host, path, deciding rule and verdict of every row's URL.
 
+    ``rules`` are a list or a table like ``rule_table``'s, of any length.
     Rules with an address win over other patterns, longer ones over shorter
     ones, and "block" over "allow" where both are equally long. A URL that no
     rule matches is allowed. A null URL, or one without "://", has an empty
@@ -82,15 +77,17 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], key: str = "page_id", url
     )
     located = urls.select("url", "address", tokens.alias("token"))
 
-    table = _rule_table(pages, rules)
-    rule_tokens = table.select("rule_no", F.explode("tokens").alias("token"))
-    counts = located.join(F.broadcast(rule_tokens.select("token").distinct()), "token").groupBy("token").count()
-    rarest = (
+    table = rules if isinstance(rules, DataFrame) else rule_table(pages.sparkSession, rules)
+    rule_tokens = table.select(
+        "verdict", "pattern", table["address"].alias("rule"), F.explode_outer("tokens").alias("token")
+    ).fillna("", "token")
+    counts = located.join(rule_tokens.select("token").distinct(), "token").groupBy("token").count()
+    index = stored(
         rule_tokens.join(counts, "token", "left")
-        .groupBy("rule_no")
-        .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token"))["token"].alias("token"))
+        .groupBy("verdict", "pattern", "rule")
+        .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token"))["token"].alias("token")),
+        "url-rule-index",
     )
-    index = stored(table.drop("tokens").join(rarest, "rule_no"), "url-rules")
 
     priority = F.struct(
         F.col("rule").isNotNull().alias("named"),
