@@ -64,6 +64,7 @@ JOBS = {
     "customer_value_scores": jobs.customer_value_scores,
     "resent_sales": jobs.resent_sales,
     "last_known_price": jobs.last_known_price,
+    "similar_articles": jobs.similar_articles,
 }
 
 

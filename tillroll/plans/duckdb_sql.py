@@ -610,4 +610,13 @@ daily AS (SELECT article_id, t_dat, price_amount FROM counted
 SELECT l.line_no, l.article_id, l.t_dat, l.price_amount, p.t_dat AS known_date, p.price_amount AS known_amount,
   CAST(l.price_amount - p.price_amount AS DECIMAL(18,2)) AS price_change
 FROM delivered l ASOF LEFT JOIN daily p ON l.article_id = p.article_id AND l.t_dat >= p.t_dat""",
+    "similar_articles": _with(_STG_ARTICLES, _dim_articles())
+    + """, worded AS (
+  SELECT article_id, list_distinct(regexp_extract_all(lower(concat_ws(' ', prod_name, detail_desc)), '[\\p{L}\\p{Nd}]+')) AS words
+  FROM dim_articles),
+pairs AS (
+  SELECT a.article_id AS article_a, b.article_id AS article_b, len(list_intersect(a.words, b.words)) AS common,
+    len(a.words) + len(b.words) AS both_lengths
+  FROM worded a JOIN worded b ON a.article_id < b.article_id AND len(a.words) > 0 AND len(b.words) > 0)
+SELECT article_a, article_b, common / (both_lengths - common) AS similarity FROM pairs WHERE 180 * common >= 80 * both_lengths""",
 }

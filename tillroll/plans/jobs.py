@@ -29,7 +29,7 @@ from tillroll.operators.conform import select_by_name
 from tillroll.operators.constraints import raise_on_violations
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.positions import DEFAULT_BATCH_SIZE, drop_internal, number_within_batches, with_batches
-from tillroll.plans import analytics, dimensions, marts, monthly, prices, quality, recommend, refresh, staging
+from tillroll.plans import analytics, demand, dimensions, marts, monthly, prices, quality, recommend, refresh, sequences, similar, staging
 from tillroll.plans.fact import date_bounds as _date_bounds
 from tillroll.plans.fact import fact_transactions as _fact
 from tillroll.plans.fact import full_month_trim as _trim
@@ -488,6 +488,29 @@ def price_quantiles(spark: SparkSession, raw_dir: str, warehouse: Warehouse | No
     return prices.price_quantiles(_wh(spark, warehouse).publish("price_summaries", found))
 
 
+def similar_articles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of catalogue articles whose name and description say nearly the same."""
+    return similar.similar_articles(dimensions.dim_articles(_stg_articles(spark, raw_dir)))
+
+
+def purchase_sequences(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product types that many customers buy one after another on different days."""
+    return sequences.purchase_sequences(_fact_df(spark, raw_dir), dimensions.dim_articles(_stg_articles(spark, raw_dir)))
+
+
+def forecast_article_demand(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Lines expected per article in each of the next four weeks, and a test on the latest four.
+
+    The table ``forecast_report`` tells the test's error and that of a plain average.
+    """
+    wh = _wh(spark, warehouse)
+    bounds = _date_bounds(_clean_lines(spark, raw_dir))
+    start, end = (bounds.select(f"keep_{side}_date").scalar() for side in ("start", "end"))
+    forecast = wh.publish("article_forecast", demand.forecast_demand(_fact_df(spark, raw_dir), start, end))
+    wh.write("forecast_report", demand.forecast_errors(forecast))
+    return forecast.drop("average_count")
+
+
 # --- QA and checks ----------------------------------------------------------------
 
 

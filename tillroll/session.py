@@ -40,3 +40,10 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw delivery table stored as ``<raw_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(raw_dir, f"{name}.parquet"))
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared work folder and return it read back."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
