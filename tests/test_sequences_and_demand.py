@@ -60,8 +60,9 @@ def test_sequences_of_odd_tables(spark, tmp_dir):
     assert len(got) == len(expected) > 0
 
 
-@pytest.mark.parametrize("percent", [50, 80])
-def test_similar_articles_miss_no_pair(spark, percent):
+@pytest.mark.parametrize(("percent", "long_set"), [(50, 200), (80, 200), (80, 7), (50, 1)])
+def test_similar_articles_miss_no_pair(spark, monkeypatch, percent, long_set):
+    monkeypatch.setattr(similar, "LONG_SET", long_set)
     draw, rows = random.Random(5), []
     for i in range(60):
         words = draw.sample([f"w{n}" for n in range(40)], draw.randint(1, 12))

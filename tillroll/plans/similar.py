@@ -2,8 +2,8 @@
 
 Similarity is the share of common words among all words of two articles. Two
 similar sets of words differ in few of them. With all words in one order, the
-rarest first, the first few words of each set therefore hold a common one:
-only articles that share such a word are compared, and no pair is missed.
+rarest first, the first few words of each set therefore hold two common ones:
+only articles that share such a pair are compared, and none is missed.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.session import stored
 
 LEAST_PERCENT = 80
+#: Sets of so many words and more are looked up by single words: theirs are rare enough, and pairs would be many.
+LONG_SET = 200
 
 
 def distinct_words(*texts: str) -> Column:
@@ -21,23 +23,37 @@ def distinct_words(*texts: str) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))))
 
 
+def shared_signatures(least_percent: int) -> Column:
+    """Signatures of a set, from its ``n`` words ``ordered`` from the rarest on, each with the most words it lets two sets share.
+
+    A similar set lacks at most ``spare`` words, so two common words are among
+    the first spare + 2. An empty word at the end stands for the second common
+    word of sets with only one. Sets near the border of long ones have both kinds.
+    """
+    spare = f"n * {100 - least_percent} div 100"
+    words = f"slice(array_append(ordered, ''), 1, int({spare} + 2))"
+    pair = "named_struct('signature', xxhash64(x, y), 'most', n - i - k)"
+    pairs = f"flatten(transform({words}, (x, i) -> transform(slice({words}, i + 2, n + 1), (y, k) -> {pair})))"
+    singles = f"transform(slice(ordered, 1, int({spare} + 1)), (x, i) -> named_struct('signature', xxhash64(x), 'most', n - i))"
+    none = F.expr(f"slice({singles}, 1, 0)")
+    kinds = F.when(F.col("n") < LONG_SET, F.expr(pairs)).otherwise(none), F.when(100 * F.col("n") >= LONG_SET * least_percent, F.expr(singles)).otherwise(none)
+    return F.concat(*kinds)
+
+
 def similar_sets(sets: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """Pairs of different sets (key_a, key_b, similarity) with at least ``least_percent`` of their words in common.
 
-    ``sets`` has a ``key`` for each distinct array ``words``. Of n words, a
-    similar set lacks at most (100 - least_percent)% of n; one word more is
-    looked up. Where a common word stands tells how many can follow, which
-    rules out most other pairs before their words are read.
+    ``sets`` has a ``key`` for each distinct array ``words``.
     """
     words = sets.select("key", F.size("words").alias("n"), F.explode("words").alias("word"))
     holders = words.groupBy("word").agg(F.count("*").alias("holders"))
     ordered = words.join(holders, "word").groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "word"))).alias("ordered"))
-    looked_up = F.expr(f"n * {100 - least_percent} div 100 + 1").cast("int")
-    first = stored(ordered.select("key", "n", F.posexplode(F.slice("ordered.word", F.lit(1), looked_up)).alias("at", "word")), "rarest-words")
-    a, b = (first.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "at"))) for side in "ab")
-    possible = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    signed = ordered.select("key", "n", F.col("ordered.word").alias("ordered")).select("key", "n", F.inline(shared_signatures(least_percent)))
+    signed = stored(signed, "word-signatures")
+    a, b = (signed.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "most"))) for side in "ab")
     enough = lambda common: common * (100 + least_percent) >= least_percent * (F.col("n_a") + F.col("n_b"))
-    pairs = a.join(b, "word").filter((F.col("key_a") < F.col("key_b")) & enough(possible)).select("key_a", "key_b", "n_a", "n_b").distinct()
+    pairs = a.join(b, "signature").filter((F.col("key_a") < F.col("key_b")) & enough(F.least("most_a", "most_b")))
+    pairs = pairs.select("key_a", "key_b", "n_a", "n_b").distinct()
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("key").alias(f"key_{side}"), F.col("words").alias(f"words_{side}")), f"key_{side}")
     common = pairs.withColumn("common", F.size(F.array_intersect("words_a", "words_b"))).filter(enough(F.col("common")))
