@@ -16,7 +16,7 @@ def test_empty_delivery(spark):
     raw = spark.createDataFrame([], COLUMNS)
     ts = staging.stage_transactions(raw, "2024-01-01 00:00:00", batch_size=5, rows_per_bucket=3)
     assert ts.staged.count() == 0 and ts.ledger.count() == 0
-    summary = quality.run_qa_summary(ts.staged, ts.ledger).collect()
+    summary = quality.run_qa_summary(ts.counts).collect()
     assert len(summary) == 7
     assert all(r.null_count == 0 and r.null_ratio == 0.0 and r.raw_count == 0 for r in summary)
     bounds = date_bounds(ts.staged).first()

@@ -160,7 +160,7 @@ def test_customer_mart(load):
 
 def test_run_summary_line(load):
     ts = load["ts"]
-    summary = quality.run_qa_summary(ts.staged, ts.ledger)
+    summary = quality.run_qa_summary(ts.counts)
     lines = quality.summary_report_lines(summary)
     got = dict((r.item, r.value_text) for r in lines.collect())
     assert got["sales_channel_id"] == "Null=1, Ratio=12.5000%"

@@ -41,7 +41,7 @@ from tillroll.schemas import (
     LINE_NO,
     TRANSACTION_COLUMNS,
 )
-from tillroll.session import new_run_dir, raw_table
+from tillroll.session import new_run_dir, raw_table, stored
 from tillroll.sources.exports import export_large, export_pieces, export_small, export_tables, read_export
 from tillroll.sources.ledgers import append_ledger, read_ledger, write_reports
 from tillroll.sources.warehouse import Warehouse
@@ -195,11 +195,11 @@ def stage_transactions(
     """Write stg_transactions, quarantine, ledger rows and QA reports."""
     wh = _wh(spark, warehouse)
     settings = refresh.RefreshSettings(load_time=load_time, run_id=run_id, batch_size=batch_size).resolved()
-    stg_t, ledger, profile = refresh.stage_transactions_with_outputs(
+    stg_t, ledger, counts = refresh.stage_transactions_with_outputs(
         raw_table(spark, raw_dir, "transactions_train"), wh, settings
     )
     refresh.keep_ledger(wh, ledger, settings.run_id)
-    write_reports(quality.transaction_report_lines(ledger, profile, stg_t), wh.folder("qa_reports/transactions"))
+    write_reports(quality.transaction_report_lines(counts), wh.folder("qa_reports/transactions"))
     return stg_t
 
 
@@ -216,9 +216,7 @@ def batch_ledger(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None
 def run_qa_summary(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run totals and per-column null profile of the purchase-line load."""
     wh = _wh(spark, warehouse)
-    ts = _staging(spark, raw_dir)
-    summary = quality.run_qa_summary(ts.staged, ts.ledger)
-    wh.write("run_qa_summary", summary)
+    wh.write("run_qa_summary", quality.run_qa_summary(_staging(spark, raw_dir).counts))
     stored = wh.read("run_qa_summary")
     write_reports(quality.summary_report_lines(stored), wh.folder("qa_reports/summary"))
     return stored
@@ -226,8 +224,7 @@ def run_qa_summary(spark: SparkSession, raw_dir: str, warehouse: Warehouse | Non
 
 def batch_null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Null counts and ratios per batch, stage and column."""
-    ts = _staging(spark, raw_dir)
-    return quality.batch_null_profile(ts.lines, ts.staged).drop("column_order", "row_count")
+    return quality.batch_null_profile(_staging(spark, raw_dir).counts).drop("column_order", "row_count")
 
 
 def transaction_rejects(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -542,13 +539,12 @@ def layer_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def qa_report_lines(spark: SparkSession, raw_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every QA report of a load as text lines (also written as text files)."""
     wh = _wh(spark, warehouse)
-    ts = _staging(spark, raw_dir)
-    profile = quality.batch_null_profile(ts.lines, ts.staged)
-    lines = quality.qa_report_lines(_stg_articles(spark, raw_dir), _stg_customers(spark, raw_dir), ts.ledger, profile, ts.staged)
+    counts = stored(_staging(spark, raw_dir).counts, "batch-counts")
+    lines = quality.qa_report_lines(_stg_articles(spark, raw_dir), _stg_customers(spark, raw_dir), counts)
     wh.write("qa_report_lines", lines)
-    stored = wh.read("qa_report_lines")
-    write_reports(stored, wh.folder(refresh.REPORTS_FOLDER))
-    return stored
+    reports = wh.read("qa_report_lines")
+    write_reports(reports, wh.folder(refresh.REPORTS_FOLDER))
+    return reports
 
 
 def duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.formatting import null_line, thousands
-from tillroll.functions.numbers import TOTAL_TYPE
-from tillroll.functions.text import is_missing_raw
+from tillroll.functions.numbers import TOTAL_TYPE, ratio_or_zero
 from tillroll.operators.constraints import table_violations
-from tillroll.operators.profile import count_column, null_counts, null_profile, to_long_profile
+from tillroll.operators.profile import null_counts, null_profile, to_long_profile
+from tillroll.plans.staging import batch_ledger
 from tillroll.schemas import (
     ARTICLE_COLUMNS,
     CUSTOMER_COLUMNS,
@@ -43,60 +43,40 @@ def article_null_profile(stg_articles: DataFrame) -> DataFrame:
     return null_profile(stg_articles, ARTICLE_COLUMNS).drop("row_count")
 
 
-def run_totals(ledger: DataFrame) -> DataFrame:
-    """One row: the run's raw, clean and removed line counts (0 when empty)."""
-    return ledger.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("raw_count", "clean_count", "removed_count")]
+def _missing(stage: str, columns: tuple[str, ...], rows: str) -> Column:
+    """One struct per column of a stage, from the counts of :func:`tillroll.plans.staging.batch_counts`."""
+    entry = lambda i, c: F.struct(
+        F.lit(stage).alias("stage"),
+        F.lit(i).alias("column_order"),
+        F.lit(c).alias("column_name"),
+        F.col(f"{stage}_{c}").alias("null_count"),
+        ratio_or_zero(F.col(f"{stage}_{c}"), F.col(rows)).alias("null_ratio"),
+        F.col(rows).alias("row_count"),
     )
+    return F.array(*(entry(i, c) for i, c in enumerate(columns, 1)))
 
 
-def run_qa_summary(staged: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per staged column: nulls over all staged lines, plus the run totals.
+def run_qa_summary(counts: DataFrame) -> DataFrame:
+    """Per staged column: nulls over all staged lines, plus the run totals, summed over the batches.
 
     The ratio is summed nulls over summed clean lines, never a mean of batch
-    ratios. The totals are attached as scalar subqueries of one-row aggregates.
+    ratios. A run without lines has zeros.
     """
-    profile = null_profile(staged, STG_TRANSACTION_PROFILE_COLUMNS)
-    totals = run_totals(ledger)
-    return profile.select(
-        "column_order",
-        "column_name",
-        "null_count",
-        "null_ratio",
-        *[totals.select(c).scalar().alias(c) for c in ("raw_count", "clean_count", "removed_count")],
-    )
+    summed = [c for c in counts.columns if c != "batch_id"]
+    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in summed])
+    total = total.withColumn("removed_count", F.col("raw_count") - F.col("clean_count"))
+    profile = total.select("raw_count", "clean_count", "removed_count", F.inline(_missing("clean", STG_TRANSACTION_PROFILE_COLUMNS, "clean_count")))
+    return profile.select("column_order", "column_name", "null_count", "null_ratio", "raw_count", "clean_count", "removed_count")
 
 
-def batch_null_profile(lines: DataFrame, staged: DataFrame) -> DataFrame:
+def batch_null_profile(counts: DataFrame) -> DataFrame:
     """Null counts and ratios per batch, stage ('raw' / 'clean') and column.
 
-    Raw: the batch's lines, a value missing when NULL or exactly a first-pass
-    null marker. Clean: the batch's staged rows; a batch whose lines were all
-    rejected still gets its rows, with 0 and 0.0.
+    A batch whose lines were all rejected still has its clean rows, with 0 and 0.0.
     """
-    raw_wide = null_counts(
-        lines.select("batch_id", *[F.col(f"raw_{c}").alias(c) for c in TRANSACTION_COLUMNS]),
-        TRANSACTION_COLUMNS,
-        group_by=["batch_id"],
-        is_null=lambda _df, c: is_missing_raw(F.col(c)),
-    )
-    raw = to_long_profile(raw_wide, TRANSACTION_COLUMNS, ["batch_id"]).withColumn("stage", F.lit("raw"))
-    clean_wide = null_counts(staged, STG_TRANSACTION_PROFILE_COLUMNS, group_by=["batch_id"])
-    counted = ["_rows", *[count_column(i) for i in range(len(STG_TRANSACTION_PROFILE_COLUMNS))]]
-    clean_wide = clean_wide.select(F.col("batch_id").alias("_clean_batch"), *counted)
-    # Batches come from the raw lines (one row per batch), so all-rejected
-    # batches appear with zero counts. Both sides share one lineage, so the
-    # keys are renamed before joining.
-    batches = raw_wide.select(F.col("batch_id").alias("_raw_batch"))
-    clean_wide = (
-        batches.join(clean_wide, F.col("_raw_batch") == F.col("_clean_batch"), "left")
-        .select(F.col("_raw_batch").alias("batch_id"), *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counted])
-    )
-    clean = to_long_profile(clean_wide, STG_TRANSACTION_PROFILE_COLUMNS, ["batch_id"]).withColumn(
-        "stage", F.lit("clean")
-    )
-    cols = ["batch_id", "stage", "column_order", "column_name", "null_count", "null_ratio", "row_count"]
-    return raw.select(*cols).unionByName(clean.select(*cols))
+    raw = _missing("raw", TRANSACTION_COLUMNS, "raw_count")
+    clean = _missing("clean", STG_TRANSACTION_PROFILE_COLUMNS, "clean_count")
+    return counts.select("batch_id", F.inline(F.concat(raw, clean)))
 
 
 # --- QA report lines ---------------------------------------------------------
@@ -152,33 +132,26 @@ def summary_report_lines(summary: DataFrame) -> DataFrame:
     )
 
 
-def transaction_report_lines(ledger: DataFrame, batch_profile: DataFrame, staged: DataFrame) -> DataFrame:
+def transaction_report_lines(counts: DataFrame) -> DataFrame:
     """One report per batch (clean-stage profile) plus the run summary."""
-    batch_counts = _lines_from_counts(ledger, batch_report_name(F.col("batch_id")))
-    batch_cols = _lines_from_profile(
-        batch_profile.filter(F.col("stage") == "clean"), batch_report_name(F.col("batch_id"))
-    )
-    summary = run_qa_summary(staged, ledger)
-    return reduce(DataFrame.unionByName, [batch_counts, batch_cols, summary_report_lines(summary)])
+    name = batch_report_name(F.col("batch_id"))
+    batch_counts = _lines_from_counts(batch_ledger(counts), name)
+    batch_cols = _lines_from_profile(batch_null_profile(counts).filter("stage = 'clean'"), name)
+    return reduce(DataFrame.unionByName, [batch_counts, batch_cols, summary_report_lines(run_qa_summary(counts))])
 
 
-def qa_report_lines(
-    stg_articles: DataFrame,
-    stg_customers: DataFrame,
-    ledger: DataFrame,
-    batch_profile: DataFrame,
-    staged: DataFrame,
-) -> DataFrame:
+def qa_report_lines(stg_articles: DataFrame, stg_customers: DataFrame, counts: DataFrame) -> DataFrame:
     """Every QA report of a load as (report, item, line_no, value_text).
 
-    Reports: articles_summary, customers_summary, one
-    transactions_batch_<b>_summary per batch (clean-stage profile) and the
-    run summary. Counts carry thousands separators; columns read
+    ``counts`` holds the counts per batch of purchase lines. Reports:
+    articles_summary, customers_summary, one transactions_batch_<b>_summary
+    per batch (clean-stage profile) and the run summary. Counts carry
+    thousands separators; columns read
     'Null=<count>, Ratio=<percent with 4 decimals>%'.
     """
     articles = table_report_lines(stg_articles, ARTICLE_COLUMNS, "articles_summary")
     customers = table_report_lines(stg_customers, CUSTOMER_COLUMNS, "customers_summary")
-    return articles.unionByName(customers).unionByName(transaction_report_lines(ledger, batch_profile, staged))
+    return articles.unionByName(customers).unionByName(transaction_report_lines(counts))
 
 
 # --- keys and references ------------------------------------------------------

@@ -21,7 +21,7 @@ from tillroll.operators.constraints import ConstraintViolation, raise_on_violati
 from tillroll.operators.positions import DEFAULT_BATCH_SIZE, DEFAULT_ROWS_PER_BUCKET
 from tillroll.plans import dimensions, marts, quality, staging
 from tillroll.plans.fact import fact_transactions
-from tillroll.session import raw_table
+from tillroll.session import raw_table, stored
 from tillroll.sources.exports import export_tables
 from tillroll.sources.ledgers import append_ledger, write_reports
 from tillroll.sources.warehouse import Warehouse
@@ -76,20 +76,22 @@ def stage_transactions_with_outputs(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write stg_transactions, the quarantine, the batch ledger and the null profile.
 
-    Returns (staged, ledger, batch_profile) read back from storage. The ledger
+    Returns (staged, ledger, counts) read back from storage; ``counts`` has
+    one row per batch, for the QA reports. The ledger
     joins those of earlier runs by :func:`keep_ledger`. All raw
     lines are parsed, batched and numbered in one pass and stored as
-    ``stg_transaction_lines``; every output is a scan of that table.
+    ``stg_transaction_lines``. One more pass counts them per batch; ledger and
+    profiles follow from these counts.
     """
     ts = staging.write_transaction_staging(
         raw_transactions, wh.new_path(LINES_TABLE), settings.load_time, settings.batch_size, settings.rows_per_bucket
     )
     stg_t = wh.publish("stg_transactions", ts.staged)
     wh.write(QUARANTINE_TABLE, staging.rejected_lines(ts.lines))
-    ledger = wh.publish("batch_ledger", ts.ledger)
-    # Small (one row per batch, stage and column): stored with the reports.
-    wh.write("batch_null_profile", quality.batch_null_profile(ts.lines, stg_t))
-    return stg_t, ledger, wh.read("batch_null_profile")
+    counts = stored(ts.counts, "batch-counts")
+    ledger = wh.publish("batch_ledger", staging.batch_ledger(counts))
+    wh.write("batch_null_profile", quality.batch_null_profile(counts))
+    return stg_t, ledger, counts
 
 
 def keep_ledger(wh: Warehouse, ledger: DataFrame, run_id: str) -> None:
@@ -102,10 +104,10 @@ def stage_all(spark: SparkSession, raw_dir: str, wh: Warehouse, settings: Refres
     lt = settings.load_time
     stg_a = wh.publish("stg_articles", staging.stage_articles(raw_table(spark, raw_dir, "articles"), lt))
     stg_c = wh.publish("stg_customers", staging.stage_customers(raw_table(spark, raw_dir, "customers"), lt))
-    stg_t, ledger, profile = stage_transactions_with_outputs(
+    stg_t, ledger, counts = stage_transactions_with_outputs(
         raw_table(spark, raw_dir, "transactions_train"), wh, settings
     )
-    reports = quality.qa_report_lines(stg_a, stg_c, ledger, profile, stg_t)
+    reports = quality.qa_report_lines(stg_a, stg_c, counts)
     return {"stg_articles": stg_a, "stg_customers": stg_c, "stg_transactions": stg_t, "ledger": ledger, "reports": reports}
 
 

@@ -26,6 +26,7 @@ from tillroll.functions.numbers import (
     whole_part,
 )
 from tillroll.functions.text import (
+    is_missing_raw,
     normalize_text,
     null_if_first_pass_token,
     second_pass,
@@ -49,6 +50,7 @@ from tillroll.schemas import (
     LINE_NO,
     LOAD_TIME,
     SOURCE_POSITION,
+    STG_TRANSACTION_PROFILE_COLUMNS,
     TRANSACTION_COLUMNS,
 )
 
@@ -155,12 +157,18 @@ class TransactionStaging:
 
     ``lines``: every raw line with parsed values, reject flags, position,
     batch_id, row_num_in_batch (NULL when rejected) and load_time.
-    ``staged``: stg_transactions rows. ``ledger``: one row per batch.
+    ``staged``: stg_transactions rows. ``counts``: one row per batch, from
+    which the ledger and all null profiles follow.
     """
 
     lines: DataFrame
     staged: DataFrame
-    ledger: DataFrame
+    counts: DataFrame
+
+    @property
+    def ledger(self) -> DataFrame:
+        """Raw, kept and removed lines per batch."""
+        return batch_ledger(self.counts)
 
 
 STAGED_TRANSACTION_COLUMNS = (
@@ -219,7 +227,7 @@ def stage_transactions(
     from one pass, use :func:`write_transaction_staging`.
     """
     lines = transaction_lines(raw, load_time, batch_size, rows_per_bucket)
-    return TransactionStaging(lines=lines, staged=staged_rows(lines, keep_line_no), ledger=batch_ledger(lines))
+    return TransactionStaging(lines=lines, staged=staged_rows(lines, keep_line_no), counts=batch_counts(lines))
 
 
 def write_transaction_staging(
@@ -247,23 +255,29 @@ def write_transaction_staging(
     straddle_corrections(stored).write.mode("overwrite").parquet(f"{path}/corrections")
     corrections = spark.read.parquet(f"{path}/corrections")
     lines = drop_internal(apply_corrections(stored, corrections, keep_rejected=True))
-    return TransactionStaging(lines=lines, staged=staged_rows(lines), ledger=batch_ledger(lines))
+    return TransactionStaging(lines=lines, staged=staged_rows(lines), counts=batch_counts(lines))
 
 
-def batch_ledger(lines: DataFrame) -> DataFrame:
-    """Raw, kept and removed line counts per batch (every batch with a raw line)."""
-    return (
-        lines.groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("raw_count"), F.count_if(F.col("kept")).alias("clean_count"))
-        .select(
-            F.col("batch_id").cast("int"),
-            F.col("raw_count").cast("long"),
-            F.col("clean_count").cast("long"),
-            (F.col("raw_count") - F.col("clean_count")).cast("long").alias("removed_count"),
-        )
+def batch_counts(lines: DataFrame) -> DataFrame:
+    """Per batch with a raw line: lines read and kept, and missing values per column, in one pass over the lines.
+
+    ``raw_<column>`` counts raw values that are NULL or exactly a first-pass
+    null marker, ``clean_<column>`` NULLs among the staged rows.
+    """
+    return lines.groupBy("batch_id").agg(
+        F.count("*").alias("raw_count"),
+        F.count_if("kept").alias("clean_count"),
+        *[F.count_if(is_missing_raw(F.col(f"raw_{c}"))).alias(f"raw_{c}") for c in TRANSACTION_COLUMNS],
+        *[F.count_if(F.col("kept") & F.col(c).isNull()).alias(f"clean_{c}") for c in STG_TRANSACTION_PROFILE_COLUMNS],
     )
 
 
+def batch_ledger(counts: DataFrame) -> DataFrame:
+    """Raw, kept and removed line counts per batch (every batch with a raw line)."""
+    removed = (F.col("raw_count") - F.col("clean_count")).alias("removed_count")
+    return counts.select(F.col("batch_id").cast("int"), "raw_count", "clean_count", removed)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: raw lines removed by staging, with the reason flags."""
     return lines.filter(~F.col("kept")).select(
