@@ -125,6 +125,19 @@ def test_full_refresh_twice_is_identical(spark, tmp_dir):
     assert counts["stg_articles"] == raw_table(spark, raw_dir, "articles").count()
 
 
+def test_staging_deals_lines_to_more_tasks_as_they_grow(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(staging, "LINES_PER_TASK", 100)
+    rows = [(3 * i, "2023-02-01", f"c{i % 7}", "NA" if i % 10 == 0 else "123", "0.01", None) for i in range(3000)]
+    raw = spark.createDataFrame(rows, "line_no long, t_dat string, customer_id string, article_id string, price string, sales_channel_id string")
+    ts = staging.write_transaction_staging(raw, tmp_dir, "2024-01-01 00:00:00", batch_size=1000, rows_per_bucket=20)
+    per_task = spark.read.parquet(f"{tmp_dir}/counted").groupBy(F.col("_metadata.file_name")).count().agg(F.max("count")).first()[0]
+    assert per_task <= 400
+    counts = {r.batch_id: (r.raw_count, r.clean_count, r.raw_article_id, r.raw_t_dat, r.raw_sales_channel_id) for r in ts.counts.collect()}
+    assert counts == {b: (1000, 900, 100, 0, 1000) for b in (1, 2, 3)}
+    assert {r.article_id for r in staging.rejected_lines(ts.lines).collect()} == {"NA"}
+    assert sorted(r.row_num_in_batch for r in ts.staged.filter("batch_id = 2").collect()) == list(range(1, 901))
+
+
 def test_fact_is_partitioned_by_month(spark, fact, tmp_dir):
     wh = Warehouse(spark, tmp_dir)
     wh.write_fact(fact)
