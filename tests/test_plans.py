@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tests.conftest import data_root
-from tillroll.plans import dimensions, jobs, marts, staging
+from tillroll.plans import analytics, dimensions, jobs, marts, staging
 from tillroll.plans.fact import fact_transactions
 from tillroll.session import raw_table
 from tillroll.sources.warehouse import Warehouse
@@ -79,3 +79,25 @@ def test_scans_read_only_needed_columns(spark, raw_dir):
     df = jobs.parse_dates(spark, raw_dir)
     text = plan(df)
     assert "ReadSchema: struct<line_no:bigint,t_dat:string>" in text
+
+
+def test_sales_hierarchy_counts_customers_without_copying_lines(spark):
+    lines = [("2023-02", "c1", "a1", 1), ("2023-02", "c1", "a2", 2), ("2023-02", "c2", "a1", 4), ("2023-02", "c2", "x", 8), ("2023-02", "c2", "x", 8)]
+    fact = spark.createDataFrame(lines, "transaction_ym string, customer_id string, article_id string, price_amount int")
+    fact = fact.withColumn("price_amount", fact.price_amount.cast("decimal(18,2)"))
+    articles = spark.createDataFrame(
+        [("a1", "I", "G", "T"), ("a2", "I", "G", None)], "article_id string, index_group_name string, product_group_name string, product_type_name string"
+    )
+    found = analytics.sales_hierarchy(fact, articles)
+    assert "Expand" not in plan(found)
+    got = {(r[1], *r[2:5]): (r[5], r[6], r[7], int(r[8])) for r in found.collect()}
+    assert got == {
+        (0, None, None, None): (5, 2, 3, 23),
+        (1, "I", None, None): (3, 2, 2, 7),
+        (1, None, None, None): (2, 1, 1, 16),
+        (2, "I", "G", None): (3, 2, 2, 7),
+        (2, None, None, None): (2, 1, 1, 16),
+        (3, "I", "G", "T"): (2, 2, 1, 5),
+        (3, "I", "G", None): (1, 1, 1, 2),
+        (3, None, None, None): (2, 1, 1, 16),
+    }

@@ -100,24 +100,37 @@ def sales_hierarchy(fact: DataFrame, dim_articles: DataFrame) -> DataFrame:
     """Monthly sales for the whole month (level 0), index groups (1), product groups (2) and product types (3).
 
     Names below a row's level are NULL; articles without a name form a group
-    of their own. Lines are first summed per month, article and customer.
+    of their own. An article has one place in the hierarchy, so its lines and
+    amount are summed per month before they are added up. A customer counts
+    once per group: the groups of a customer's month meet in one row, bounded
+    by the hierarchy, and only counts per group are shuffled after that.
     """
-    bought = fact.groupBy("transaction_ym", "article_id", "customer_id").agg(
-        F.count("*").alias("lines"), F.sum("price_amount").alias("amount")
-    )
-    named = bought.join(dim_articles.select("article_id", *HIERARCHY), "article_id", "left")
-    levels = F.array(
+    names = dim_articles.select("article_id", *HIERARCHY)
+    levels = lambda group: F.array(
         *(
-            F.struct(F.lit(level).alias("level"), *((F.col(n) if i < level else F.lit(None).cast("string")).alias(n) for i, n in enumerate(HIERARCHY)))
+            F.struct(F.lit(level).alias("level"), *((group[n] if i < level else F.lit(None).cast("string")).alias(n) for i, n in enumerate(HIERARCHY)))
             for level in range(len(HIERARCHY) + 1)
         )
     )
-    leveled = named.withColumn("at", F.explode(levels)).select("transaction_ym", "at.*", "customer_id", "article_id", "lines", "amount")
-    return leveled.groupBy("transaction_ym", "level", *HIERARCHY).agg(
-        F.sum("lines").alias("transaction_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("article_id").alias("article_count"),
-        exact_total("amount").alias("total_sales_amount"),
+    place = ("transaction_ym", "level", *HIERARCHY)
+    sold = fact.groupBy("transaction_ym", "article_id").agg(F.count("*").alias("lines"), F.sum("price_amount").alias("amount"))
+    sales = sold.join(names, "article_id", "left").select("transaction_ym", "article_id", F.inline(levels(F.struct(*HIERARCHY))), "lines", "amount")
+    sales = sales.groupBy(*place).agg(
+        F.sum("lines").alias("lines"), F.lit(0).cast("long").alias("customers"), F.count("article_id").alias("articles"), exact_total("amount").alias("amount")
+    )
+    bought = fact.select("transaction_ym", "customer_id", "article_id").join(names, "article_id", "left")
+    groups = bought.groupBy("transaction_ym", "customer_id").agg(F.collect_set(F.struct(*HIERARCHY)).alias("groups"))
+    seen = F.array_distinct(F.flatten(F.transform("groups", levels)))
+    customers = groups.filter("customer_id IS NOT NULL").select("transaction_ym", F.inline(seen)).groupBy(*place).agg(F.count("*").alias("customers"))
+    return (
+        sales.unionByName(customers, allowMissingColumns=True)
+        .groupBy(*place)
+        .agg(
+            F.sum("lines").alias("transaction_count"),
+            F.sum("customers").alias("customer_count"),
+            F.sum("articles").alias("article_count"),
+            exact_total("amount").alias("total_sales_amount"),
+        )
     )
 
 
