@@ -48,6 +48,15 @@ def test_sequences_equal_a_plain_search(spark):
     assert sequences.frequent_sequences(same_day, 1).count() == 0
 
 
+def test_sequences_store_no_row_per_customer_and_sequence(spark, monkeypatch):
+    rows, kept = [], sequences.stored
+    monkeypatch.setattr(sequences, "stored", lambda df, label: rows.append(kept(df, label)) or rows[-1])
+    purchases = [(f"c{c}", kind, dt.date(2023, 1, day)) for c in range(20) for day, kind in enumerate("abcdef", 1)]
+    found = sequences.frequent_sequences(spark.createDataFrame(purchases, "customer_id string, type string, day date"), 10)
+    assert found.count() == 2**6 - 7
+    assert max(df.count() for df in rows) == len(purchases)
+
+
 def test_sequences_of_odd_tables(spark, tmp_dir):
     raw_dir = os.path.join(data_root(), "odd")
     fact, types = jobs.fact_transactions(spark, raw_dir, Warehouse(spark, tmp_dir)), jobs.dim_articles(spark, raw_dir)

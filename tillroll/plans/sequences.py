@@ -1,8 +1,8 @@
 """Product types that many customers buy one after another on different days.
 
 Sequences grow by one type at a time. Whoever follows a sequence follows each
-part of it, so only sequences whose parts are all frequent are counted. For
-each customer and sequence one day is kept: the earliest on which the sequence
+part of it, so only frequent sequences grow, and only by frequent types. For
+each customer and sequence one day matters: the earliest on which the sequence
 can be complete. The next type must be bought after it.
 """
 
@@ -23,30 +23,31 @@ def frequent_sequences(purchases: DataFrame, least: int) -> DataFrame:
     """Sequences (types, customer_count) of two or more types that at least ``least`` customers follow.
 
     ``purchases`` has customer_id, type and day; repeated rows don't matter.
-    A customer holds at most one row per type, with its days, and one per
-    sequence, so the busiest customer is bounded by the calendar.
+    A customer's frequent types lie in one row with their days, so the busiest
+    customer is bounded by the calendar. Each length reads these rows anew and
+    follows the sequences found so far inside them: only counts are shuffled.
     """
     days = purchases.groupBy("customer_id", "type").agg(F.array_sort(F.collect_set("day")).alias("days"))
     days = stored(days, "type-days")
     common = days.groupBy("type").agg(F.count("*").alias("customer_count")).filter(F.col("customer_count") >= least)
-    found = stored(common.select(F.monotonically_increasing_id().alias("sequence"), F.array("type").alias("types"), "customer_count"), "sequences")
-    days = days.join(found.select(F.col("types")[0].alias("type")), "type", "left_semi")
-    complete = days.join(found.select(F.col("types")[0].alias("type"), "sequence"), "type").select("customer_id", "sequence", F.col("days")[0].alias("day"))
-    length, longer = 1, [found.limit(0)]
+    types = stored(common.select("type", F.monotonically_increasing_id().alias("type_id")), "frequent-types")
+    bought = days.join(F.broadcast(types), "type").groupBy("customer_id").agg(F.collect_list(F.struct("type_id", "days")).alias("bought"))
+    bought = stored(bought.select("bought"), "customer-types")
+    found = types.select(F.col("type_id").alias("sequence"), F.array("type").alias("types"))
+    followed = bought.select("bought", F.inline("bought")).select("bought", F.col("type_id").alias("sequence"), F.col("days")[0].alias("day"))
+    longer = []
     while not found.isEmpty():
-        begins = found.select("sequence", "types", F.slice("types", 2, length).alias("shared"))
-        ends = found.select(F.slice("types", 1, length - 1).alias("shared"), F.element_at("types", -1).alias("type"))
-        tried = begins.join(ends, "shared").select("sequence", "type", F.concat("types", F.array("type")).alias("types"))
-        tried = stored(tried.withColumn("next", F.monotonically_increasing_id()), "longer-sequences")
-        after = F.expr("array_min(filter(days, d -> d > day))")
-        reached = complete.join(tried.drop("types"), "sequence").join(days, ["customer_id", "type"])
-        reached = stored(reached.select("customer_id", F.col("next").alias("sequence"), after.alias("day")).dropna(), "followed-sequences")
-        counts = reached.groupBy("sequence").agg(F.count("*").alias("customer_count")).filter(F.col("customer_count") >= least)
-        found = stored(counts.join(tried.select(F.col("next").alias("sequence"), "types"), "sequence").select("sequence", "types", "customer_count"), "sequences")
-        complete = reached.join(found.select("sequence"), "sequence", "left_semi")
-        longer.append(found)
-        length += 1
-    return reduce(DataFrame.union, longer).select("types", "customer_count")
+        later = followed.select("*", F.inline("bought")).filter(F.element_at("days", -1) > F.col("day"))
+        counts = later.groupBy("sequence", "type_id").agg(F.count("*").alias("customer_count")).filter(F.col("customer_count") >= least)
+        grown = counts.join(found.select("sequence", "types"), "sequence").join(types, "type_id")
+        found = grown.select(
+            F.col("sequence").alias("begin"), "type_id", F.monotonically_increasing_id().alias("sequence"), F.concat("types", F.array("type")).alias("types"), "customer_count"
+        )
+        found = stored(found, "sequences")
+        reached = later.join(F.broadcast(found.select(F.col("begin").alias("sequence"), "type_id", F.col("sequence").alias("next"))), ["sequence", "type_id"])
+        followed = reached.select("bought", F.col("next").alias("sequence"), F.expr("array_min(filter(days, d -> d > day))").alias("day"))
+        longer.append(found.select("types", "customer_count"))
+    return reduce(DataFrame.union, longer) if longer else common.select(F.array("type").alias("types"), "customer_count").limit(0)
 
 
 def purchase_sequences(
@@ -59,6 +60,6 @@ def purchase_sequences(
     """
     customers = fact.agg(F.count_distinct("customer_id")).first()[0]
     types = dim_articles.select("article_id", F.col("product_type_name").alias("type")).dropna()
-    bought = fact.select("customer_id", "article_id", F.col("transaction_date").alias("day")).distinct().join(types, "article_id")
+    bought = fact.select("customer_id", "article_id", F.col("transaction_date").alias("day")).join(types, "article_id")
     found = frequent_sequences(bought, max(least_customers, -(-customers * least_percent // 100)))
     return found.withColumn("customer_share", F.col("customer_count") / F.lit(customers))
