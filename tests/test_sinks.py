@@ -125,6 +125,22 @@ def test_full_refresh_twice_is_identical(spark, tmp_dir):
     assert counts["stg_articles"] == raw_table(spark, raw_dir, "articles").count()
 
 
+def test_contents_tell_changed_rows_from_moved_ones(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(refresh, "STORED_TABLES", ("t",))
+    wh = Warehouse(spark, tmp_dir)
+
+    def content(*rows):
+        wh.write("t", spark.createDataFrame(rows, "a string, b string"))
+        found = refresh._contents(wh)
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        return found.first()
+
+    rows = [("x", None), ("x", None), ("y", "z")]
+    assert content(*rows) == content(*reversed(rows))
+    for other in ([(None, "x"), ("x", None), ("y", "z")], [("x", None), ("y", "z"), ("y", "z")], [("x", None), ("x", None), ("yz", "")], rows[1:]):
+        assert content(*rows) != content(*other)
+
+
 def test_staging_deals_lines_to_more_tasks_as_they_grow(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(staging, "LINES_PER_TASK", 100)
     rows = [(3 * i, "2023-02-01", f"c{i % 7}", "NA" if i % 10 == 0 else "123", "0.01", None) for i in range(3000)]
