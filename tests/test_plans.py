@@ -6,9 +6,10 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillroll.plans import analytics, dimensions, jobs, marts, staging
+from tillroll.plans import analytics, demand, dimensions, jobs, marts, recommend, staging
 from tillroll.plans.fact import fact_transactions
 from tillroll.session import raw_table
 from tillroll.sources.warehouse import Warehouse
@@ -101,3 +102,16 @@ def test_sales_hierarchy_counts_customers_without_copying_lines(spark):
         (3, "I", "G", None): (1, 1, 1, 2),
         (3, None, None, None): (2, 1, 1, 16),
     }
+
+
+def test_proposals_are_not_shuffled_one_by_one(spark):
+    fact = spark.createDataFrame([], "customer_id string, article_id string, transaction_date date")
+    text = plan(recommend.recommend_articles(fact))
+    assert len(re.findall(r"Exchange hashpartitioning\(customer_id#\d+, article_id#\d+,", text)) == 1
+
+
+def test_points_in_time_are_not_shuffled(spark):
+    fact = spark.createDataFrame([], "article_id string, transaction_date date")
+    text = plan(demand.weekly_averages(fact, F.lit("2023-01-01").cast("date"), F.lit("2023-12-31").cast("date")))
+    assert "Exchange hashpartitioning(article_id" in text
+    assert not re.search(r"Exchange hashpartitioning\([^)]*weeks_back", text)

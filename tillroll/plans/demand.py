@@ -28,15 +28,22 @@ def weekly_averages(fact: DataFrame, start: Column, end: Column) -> DataFrame:
     ``start`` is the fact's first day.
     """
     weekly = fact.groupBy("article_id", F.floor(F.date_diff(end, "transaction_date") / 7).alias("week")).agg(F.count("*").alias("lines"))
+    # An article's weeks lie in one row, so that looking at them from several points shuffles and groups nothing more.
+    articles = weekly.groupBy("article_id").agg(F.collect_list(F.struct("week", "lines")).alias("sold"))
     points = F.array(*(F.lit(AHEAD * i) for i in range(LEARNED_FROM + 2)))
-    seen = weekly.select("*", F.explode(points).alias("weeks_back"))
-    age = F.col("week") - F.col("weeks_back")
-    lines = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
-    sums = seen.groupBy("article_id", "weeks_back").agg(
-        lines(age >= 0).alias("before"),
-        (lines(age.between(0, QUARTER - 1)) / QUARTER).alias("quarter"),
-        (lines(age.between(0, AHEAD - 1)) / AHEAD).alias("month"),
-        *(lines(age == -i).alias(f"week_{i}") for i in range(1, AHEAD + 1)),
+    seen = articles.select("*", F.explode(points).alias("weeks_back"))
+    age = lambda week: week["week"] - F.col("weeks_back")
+    seen = seen.withColumn("near", F.filter("sold", lambda week: age(week).between(-AHEAD, QUARTER - 1)))
+    lines = lambda condition, weeks="near": F.aggregate(
+        weeks, F.lit(0).cast("long"), lambda total, week: total + F.when(condition(age(week)), week["lines"]).otherwise(0)
+    )
+    sums = seen.select(
+        "article_id",
+        "weeks_back",
+        lines(lambda age: age >= 0, "sold").alias("before"),
+        (lines(lambda age: age.between(0, QUARTER - 1)) / QUARTER).alias("quarter"),
+        (lines(lambda age: age.between(0, AHEAD - 1)) / AHEAD).alias("month"),
+        *(lines(lambda age, i=i: age == -i).alias(f"week_{i}") for i in range(1, AHEAD + 1)),
     )
     weeks = F.greatest((F.date_diff(end, start) + 1) / 7 - F.col("weeks_back"), F.lit(1 / 7))
     return sums.withColumn("whole", F.col("before") / weeks)
