@@ -23,6 +23,7 @@ from tillroll.functions import (
     truncated_average,
     zero_pad_id,
 )
+from tillroll.functions.text import restored, shortened
 
 
 def one_column(spark, values, expr, dtype="string"):
@@ -105,3 +106,11 @@ def test_report_formatting(spark):
 @pytest.mark.parametrize("value", ["2019-2-3", "1e2", " NA "])
 def test_functions_never_lengthen_text(spark, value):
     assert len(one_column(spark, [value], normalize_text)[0] or "") <= len(value)
+
+
+def test_shortened_ids_are_restored(spark):
+    texts = ["00ff", "a" * 64, "abc", "ABCD", "", "zz", "\x00\x01", "é", " 00", "0", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", shortened("t").alias("s"), restored(shortened("t")).alias("r")).collect()
+    assert [r.r for r in rows] == texts
+    assert len({bytes(r.s) for r in rows if r.s is not None}) == len(texts) - 1
+    assert [len(r.s) for r in rows[:2]] == [3, 33]

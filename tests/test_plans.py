@@ -115,3 +115,34 @@ def test_points_in_time_are_not_shuffled(spark):
     text = plan(demand.weekly_averages(fact, F.lit("2023-01-01").cast("date"), F.lit("2023-12-31").cast("date")))
     assert "Exchange hashpartitioning(article_id" in text
     assert not re.search(r"Exchange hashpartitioning\([^)]*weeks_back", text)
+
+
+def test_customer_mart_moves_lines_twice_whatever_the_size_of_the_dimension(spark):
+    fact = spark.createDataFrame([], "transaction_ym string, customer_id string, article_id string, price_amount decimal(18,2)")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        customers = spark.createDataFrame([], "customer_id string, age int, club_member_status string, fashion_news_frequency string")
+        text = plan(marts.agg_customer_monthly(fact.union(fact), customers))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Of lines, then of bought articles; the third one moves the dimension.
+    assert len(re.findall(r"Exchange hashpartitioning\(", text)) == 3
+
+
+def test_both_marts_count_customers_from_one_table_of_cells(spark):
+    lines = [
+        ("2024-01", "c1", 1, "a", "1.00"), ("2024-01", "c1", 1, "a", "1.00"), ("2024-01", "c1", 2, "a", "2.00"), ("2024-01", "c1", 1, "b", "3.00"),
+        ("2024-01", "c2", None, "a", "4.00"), ("2024-01", "c2", None, "b", "5.00"), ("2024-02", "c1", 1, "a", "6.00"), ("2024-01", None, 1, "a", None),
+    ]
+    fact = spark.createDataFrame(lines, "transaction_ym string, customer_id string, sales_channel_id int, article_id string, price_amount string")
+    cells = marts.monthly_cells(fact.withColumn("price_amount", F.col("price_amount").cast("decimal(18,2)")), 3)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_customer", plan(cells))) == 1
+    sales = {(r[0], r[1]): (r[2], r[3], r[4], str(r[5])) for r in marts.sales_of_cells(cells).collect()}
+    assert sales == {
+        ("2024-01", 1): (4, 1, 2, "5.00"), ("2024-01", 2): (1, 1, 1, "2.00"),
+        ("2024-01", None): (2, 1, 2, "9.00"), ("2024-02", 1): (1, 1, 1, "6.00"),
+    }
+    articles = spark.createDataFrame([], "article_id string, prod_name string, product_group_name string, product_type_name string, colour_group_name string")
+    found = {(r[0], r[1]): (r[6], r[7], str(r[8])) for r in marts.articles_of_cells(cells, articles).collect()}
+    assert found == {("2024-01", "a"): (5, 2, "8.00"), ("2024-01", "b"): (2, 2, "8.00"), ("2024-02", "a"): (1, 1, "6.00")}
